@@ -47,7 +47,7 @@ def _normalised(readings: DataFrame) -> DataFrame:
 
 def current_readings(valid: DataFrame) -> DataFrame:
     """One row per (meter_id, meter_ts): the one received last (larger reading_id on ties)."""
-    cols = [c for c in CLEAN_COLUMNS if c not in ("meter_id", "meter_ts")]
+    cols = [c for c in CLEAN_COLUMNS if c not in ("meter_id", "meter_ts")] + ["reading_id"]
     latest = valid.groupBy("meter_id", "meter_ts").agg(
         F.max_by(F.struct(*cols), F.struct("received_at", "reading_id")).alias("r")
     )
