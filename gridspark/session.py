@@ -16,6 +16,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -35,7 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "grids
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key in ("spark.ui.enabled",):
+        if key in ("spark.ui.enabled", "spark.ui.showConsoleProgress"):
             continue
         spark.conf.set(key, value)
     return spark
