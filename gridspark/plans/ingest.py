@@ -97,3 +97,120 @@ def peak_normalize_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_heat_events(spark: SparkSession, root: str) -> DataFrame:
     return ts_ops.tag_heat_events(tables.sites(spark, root), tables.heat_events(spark, root))
+
+
+# Reference SQL (DuckDB) of the ingest jobs.
+KEPT_READINGS_CTE = """
+kept AS (
+  SELECT meter_id, meter_ts, feeder_id, lower(regexp_replace(bus_name, '^\\s+|\\s+$', '', 'g')) AS bus_name,
+         interval_min, kw, kvar, upper(quality) AS quality, received_at, reading_id
+  FROM meter_readings WHERE kw IS NOT NULL AND NOT isnan(kw) AND kw <> -9999.0
+  QUALIFY row_number() OVER (PARTITION BY meter_id, meter_ts ORDER BY received_at DESC, reading_id DESC) = 1),
+hourly AS (
+  SELECT feeder_id, bus_name, date_trunc('hour', meter_ts) AS hour_ts, avg(kw) AS load_kw, avg(kvar) AS kvar,
+         count(*) AS n_readings
+  FROM kept GROUP BY ALL)
+"""
+
+WEATHER_CTE = """
+obs AS (
+  SELECT obs_id, station_id, try_strptime(obs_date, '%Y-%m-%dT%H:%M:%S') AS obs_ts, report_type, ghi_wm2,
+    CASE WHEN regexp_matches(tmp, '^([+-])(\\d{4}),(.*)$') AND regexp_extract(tmp, '^([+-])(\\d{4}),(.*)$', 2) <> '9999'
+         THEN (CASE WHEN regexp_extract(tmp, '^([+-])(\\d{4}),(.*)$', 1) = '-' THEN -1 ELSE 1 END)
+              * CAST(regexp_extract(tmp, '^([+-])(\\d{4}),(.*)$', 2) AS DOUBLE) / 10.0 END AS temp_c,
+    CASE WHEN contains(tmp, ',') THEN regexp_extract(tmp, ',(.*)$', 1) END AS quality
+  FROM (SELECT DISTINCT ON (obs_id) * FROM weather_obs)),
+site_wx AS (
+  SELECT s.site_id, date_trunc('hour', o.obs_ts) AS hour_ts, avg(o.temp_c) FILTER (WHERE o.temp_c IS NOT NULL) AS temp_c,
+         avg(o.ghi_wm2) AS ghi_wm2, count(*) FILTER (WHERE o.temp_c IS NOT NULL) AS n_obs
+  FROM obs o JOIN sites s ON o.station_id = s.station_id WHERE o.obs_ts IS NOT NULL
+  GROUP BY ALL HAVING count(*) FILTER (WHERE o.temp_c IS NOT NULL) > 0),
+span AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:00:00', TIMESTAMP '2024-08-31 23:00:00', INTERVAL 1 HOUR)) AS ts),
+site_heat AS (
+  SELECT s.site_id, sp.ts, CAST(count(e.event_id) AS INTEGER) AS n_events
+  FROM sites s CROSS JOIN span sp LEFT JOIN heat_events e ON e.site_id = s.site_id AND e.start_ts <= sp.ts AND sp.ts <= e.end_ts
+  GROUP BY ALL)
+"""
+
+HOURLY_BUS_LOAD_SQL = "WITH " + KEPT_READINGS_CTE + "SELECT * FROM hourly"
+
+HOURLY_SPINE_SQL = "WITH " + KEPT_READINGS_CTE + """,
+span AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:00:00', TIMESTAMP '2024-08-31 23:00:00', INTERVAL 1 HOUR)) AS ts)
+SELECT b.feeder_id, b.bus_name, s.ts FROM (SELECT DISTINCT feeder_id, bus_name FROM hourly) b CROSS JOIN span s
+"""
+
+INGEST_METER_READINGS_SQL = """
+SELECT meter_id, meter_ts, feeder_id, bus_name, interval_min, kw, kvar, quality, received_at, quality = 'COR' AS is_corrected
+FROM (
+  SELECT r.meter_id, r.meter_ts, r.feeder_id, lower(regexp_replace(r.bus_name, '^\\s+|\\s+$', '', 'g')) AS bus_name,
+         r.interval_min, r.kw, r.kvar, upper(r.quality) AS quality, r.received_at, r.reading_id
+  FROM meter_readings r SEMI JOIN feeders f ON r.feeder_id = f.feeder_id
+  WHERE r.kw IS NOT NULL AND NOT isnan(r.kw) AND r.kw <> -9999.0
+  QUALIFY row_number() OVER (PARTITION BY r.meter_id, r.meter_ts ORDER BY r.received_at DESC, r.reading_id DESC) = 1)
+"""
+
+METER_DATA_QUALITY_SQL = """
+WITH mi AS (
+  SELECT meter_id, interval_min FROM (SELECT meter_id, interval_min, count(*) AS n FROM meter_readings GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY n DESC, interval_min) = 1),
+st AS (
+  SELECT meter_id, min(feeder_id) AS feeder_id, count(DISTINCT meter_ts) AS distinct_intervals,
+         count(*) - count(DISTINCT reading_id) AS repeats, count(*) FILTER (WHERE upper(quality) = 'COR') AS corrections,
+         count(*) FILTER (WHERE kw IS NULL OR isnan(kw) OR kw = -9999.0) AS invalid,
+         count(*) FILTER (WHERE received_at > meter_ts + INTERVAL 24 HOUR) AS late
+  FROM meter_readings GROUP BY meter_id)
+SELECT st.meter_id, feeder_id, mi.interval_min, CAST(2208 * 60 / mi.interval_min AS BIGINT) AS expected,
+       distinct_intervals, repeats, corrections, invalid, late,
+       100.0 * distinct_intervals / CAST(2208 * 60 / mi.interval_min AS BIGINT) AS coverage_pct
+FROM st JOIN mi USING (meter_id)
+"""
+
+READ_WEATHER_OBS_SQL = "WITH " + WEATHER_CTE + """
+SELECT obs_id, station_id, obs_ts, report_type, temp_c, temp_c * 9 / 5 + 32 AS temp_f, quality, ghi_wm2 FROM obs
+"""
+
+RESAMPLE_WEATHER_HOURLY_SQL = "WITH " + WEATHER_CTE + """
+SELECT station_id, date_trunc('hour', obs_ts) AS hour_ts, avg(temp_c) AS temp_c, count(DISTINCT obs_id) AS n_obs
+FROM obs WHERE temp_c IS NOT NULL AND obs_ts IS NOT NULL GROUP BY ALL
+"""
+
+INGEST_WEATHER_SQL = "WITH " + WEATHER_CTE + """
+SELECT site_id, hour_ts, temp_c, temp_c * 9 / 5 + 32 AS temp_f, ghi_wm2, n_obs FROM site_wx
+"""
+
+TAG_HEAT_EVENTS_SQL = "WITH " + WEATHER_CTE + """
+SELECT site_id, ts, CASE WHEN n_events > 0 THEN 1 ELSE 0 END AS is_heatdome, n_events FROM site_heat
+"""
+
+DEMAND_CTE = """
+rec AS (
+  SELECT page_id, region_id, fetched_at, unnest(from_json(body,
+    '{"response":{"data":[{"period":"VARCHAR","respondent":"VARCHAR","value":"VARCHAR"}]}}').response.data) AS r
+  FROM demand_pages),
+flat AS (SELECT page_id, region_id, fetched_at, try_strptime(r.period, '%Y-%m-%dT%H') AS hour_ts,
+                r.respondent AS respondent, TRY_CAST(r.value AS DOUBLE) AS system_demand_mw FROM rec),
+hourly AS (SELECT region_id, hour_ts, system_demand_mw FROM flat WHERE hour_ts IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY region_id, hour_ts ORDER BY fetched_at DESC, page_id DESC) = 1)
+"""
+
+READ_SYSTEM_DEMAND_SQL = "WITH " + DEMAND_CTE + "SELECT page_id, region_id, hour_ts, respondent, system_demand_mw FROM flat"
+
+INGEST_SYSTEM_DEMAND_SQL = "WITH " + DEMAND_CTE + "SELECT * FROM hourly"
+
+INTERPOLATE_SYSTEM_DEMAND_SQL = "WITH " + DEMAND_CTE + """,
+span AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:00:00', TIMESTAMP '2024-08-31 23:00:00', INTERVAL 1 HOUR)) AS hour_ts),
+g AS (SELECT r.region_id, s.hour_ts, h.system_demand_mw AS v
+      FROM (SELECT DISTINCT demand_region AS region_id FROM sites) r CROSS JOIN span s
+      LEFT JOIN hourly h ON h.region_id = r.region_id AND h.hour_ts = s.hour_ts),
+pn AS (SELECT *,
+  last_value(CASE WHEN v IS NOT NULL THEN hour_ts END IGNORE NULLS) OVER (PARTITION BY region_id ORDER BY hour_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pt,
+  last_value(v IGNORE NULLS) OVER (PARTITION BY region_id ORDER BY hour_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+  first_value(CASE WHEN v IS NOT NULL THEN hour_ts END IGNORE NULLS) OVER (PARTITION BY region_id ORDER BY hour_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nt,
+  first_value(v IGNORE NULLS) OVER (PARTITION BY region_id ORDER BY hour_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
+  FROM g)
+SELECT region_id, hour_ts,
+  CASE WHEN v IS NOT NULL THEN v WHEN pt IS NULL THEN nv WHEN nt IS NULL THEN pv
+       ELSE pv + (nv - pv) * (epoch(hour_ts) - epoch(pt)) / (epoch(nt) - epoch(pt)) END AS system_demand_mw,
+  v IS NOT NULL AS is_observed
+FROM pn
+"""
