@@ -119,3 +119,71 @@ def rolling_load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_split(spark: SparkSession, root: str, params: SplitParams = SplitParams()) -> DataFrame:
     return ts_ops.assign_split(load_panel(spark, root), "ts", params).select("feeder_id", "bus_name", "ts", "split")
+
+
+# Reference SQL (DuckDB) of the bus-hour panel and the queries that derive from it.
+def _panel_cte() -> str:
+    from gridspark.plans.ingest import KEPT_READINGS_CTE, WEATHER_CTE
+    from gridspark.plans.network import NETWORK_CTE
+
+    return NETWORK_CTE + "," + KEPT_READINGS_CTE + "," + WEATHER_CTE + """,
+panel AS (
+  SELECT b.feeder_id, b.bus_name, sp.ts, CAST(sp.ts AS DATE) AS date, CAST(hour(sp.ts) AS INTEGER) AS hour,
+         h.load_kw AS net_load_kw, w.temp_c * 9 / 5 + 32 AS temp_f,
+         CASE WHEN coalesce(sh.n_events, 0) > 0 THEN 1 ELSE 0 END AS is_heatdome,
+         coalesce(r.rated_kw, 400.0 * coalesce(f.kv_base, 4.16) * sqrt(3.0) * 0.9) AS rated_kw,
+         CASE WHEN h.load_kw IS NOT NULL THEN least(abs(h.load_kw) / greatest(
+              coalesce(r.rated_kw, 400.0 * coalesce(f.kv_base, 4.16) * sqrt(3.0) * 0.9), 1.0) * 100.0, 200.0) END AS thermal_pct
+  FROM (SELECT DISTINCT feeder_id, bus_name FROM hourly) b CROSS JOIN span sp
+  LEFT JOIN hourly h ON h.feeder_id = b.feeder_id AND h.bus_name = b.bus_name AND h.hour_ts = sp.ts
+  LEFT JOIN feeders f ON f.feeder_id = b.feeder_id
+  LEFT JOIN site_wx w ON w.site_id = f.site_id AND w.hour_ts = sp.ts
+  LEFT JOIN site_heat sh ON sh.site_id = f.site_id AND sh.ts = sp.ts
+  LEFT JOIN ratings r ON r.feeder_id = b.feeder_id AND r.bus_name = b.bus_name)
+"""
+
+
+PANEL_CTE = _panel_cte()
+
+BUS_HOUR_PANEL_SQL = "WITH " + PANEL_CTE + "SELECT * FROM panel"
+
+THERMAL_LOADING_SQL = "WITH " + PANEL_CTE + """
+SELECT h.feeder_id, h.bus_name, h.hour_ts, greatest(least(abs(h.load_kw) / greatest(
+       coalesce(r.rated_kw, 400.0 * coalesce(f.kv_base, 4.16) * sqrt(3.0) * 0.9), 1.0) * 100.0, 200.0), 0.0) AS thermal_pct
+FROM hourly h LEFT JOIN ratings r USING (feeder_id, bus_name) LEFT JOIN feeders f USING (feeder_id)
+"""
+
+CALENDAR_FEATURES_SQL = "WITH " + PANEL_CTE + """
+SELECT feeder_id, bus_name, ts, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week,
+       CAST(isodow(ts) >= 6 AS INTEGER) AS is_weekend, CAST(hour(ts) BETWEEN 17 AND 21 AS INTEGER) AS is_evening,
+       sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+       sin(2 * pi() * month(ts) / 12) AS month_sin, cos(2 * pi() * month(ts) / 12) AS month_cos
+FROM panel
+"""
+
+LAG_FEATURES_SQL = "WITH " + PANEL_CTE + """,
+o AS (SELECT *, row_number() OVER w AS rn, first_value(temp_f) OVER w AS t0 FROM panel
+      WINDOW w AS (PARTITION BY feeder_id, bus_name ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT feeder_id, bus_name, ts,
+  CASE WHEN rn <= 1 THEN net_load_kw ELSE lag(net_load_kw, 1) OVER w END AS load_lag1,
+  CASE WHEN rn <= 24 THEN net_load_kw ELSE lag(net_load_kw, 24) OVER w END AS load_lag24,
+  CASE WHEN rn <= 168 THEN net_load_kw ELSE lag(net_load_kw, 168) OVER w END AS load_lag168,
+  CASE WHEN rn <= 1 THEN t0 ELSE lag(temp_f, 1) OVER w END AS temp_lag1,
+  CASE WHEN rn <= 24 THEN t0 ELSE lag(temp_f, 24) OVER w END AS temp_lag24
+FROM o WINDOW w AS (PARTITION BY feeder_id, bus_name ORDER BY ts)
+"""
+
+ROLLING_LOAD_STATS_SQL = "WITH " + PANEL_CTE + """
+SELECT feeder_id, bus_name, ts, avg(net_load_kw) OVER w AS load_roll7d_mean,
+  CASE WHEN count(net_load_kw) OVER w = 1 THEN 0.0 WHEN count(net_load_kw) OVER w > 1 THEN stddev_samp(net_load_kw) OVER w END
+    AS load_roll7d_std
+FROM panel WINDOW w AS (PARTITION BY feeder_id, bus_name ORDER BY ts ROWS BETWEEN 167 PRECEDING AND CURRENT ROW)
+"""
+
+ASSIGN_SPLIT_SQL = "WITH " + PANEL_CTE + """
+SELECT feeder_id, bus_name, ts,
+  CASE WHEN ts < TIMESTAMP '2024-08-04 00:00:00' THEN 'train' WHEN ts < TIMESTAMP '2024-08-18 00:00:00' THEN 'val'
+       ELSE 'test' END AS split
+FROM panel
+"""
