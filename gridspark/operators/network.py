@@ -220,6 +220,22 @@ def bus_ratings(
     )
 
 
+def line_ratings(lines: DataFrame, feeders: DataFrame, params: NetworkParams = NetworkParams()) -> DataFrame:
+    """Rated kW of every bus that ends a line, from the largest ampacity of its lines.
+
+    Equal to bus_ratings for those buses; buses on no line take the default ampacity, so
+    callers coalesce to it. Needs only the line records, not the whole bus table."""
+    ends = lines.select("feeder_id", F.col("from_bus").alias("bus_name"), "norm_amps").unionByName(
+        lines.select("feeder_id", F.col("to_bus").alias("bus_name"), "norm_amps")
+    )
+    amps = ends.groupBy("feeder_id", "bus_name").agg(F.max("norm_amps").alias("amps"))
+    kvb = F.coalesce("kv_base", F.lit(params.default_kv_base))
+    return amps.join(feeders.select("feeder_id", "kv_base"), "feeder_id", "left").select(
+        "feeder_id", "bus_name", "amps",
+        (F.col("amps") * kvb * F.lit(math.sqrt(3.0)) * F.lit(params.power_factor)).alias("rated_kw"),
+    )
+
+
 def _scaled(col: str):
     peak = F.max(F.abs(F.col(col))).over(Window.partitionBy("feeder_id"))
     return F.when(peak == 0, F.lit(0.0)).otherwise(F.col(col) / peak)

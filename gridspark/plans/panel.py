@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridspark.config import NetworkParams, PlanningParams, SplitParams, Span
 from gridspark.operators import timeseries as ts_ops
-from gridspark.plans.network import load_network
-from gridspark.sources import meters, tables, weather
+from gridspark.operators.network import line_ratings
+from gridspark.sources import circuit, meters, tables, weather
 
 PANEL_COLUMNS = [
     "feeder_id", "bus_name", "ts", "date", "hour", "net_load_kw", "temp_f", "is_heatdome", "rated_kw", "thermal_pct",
@@ -69,10 +69,14 @@ def build_panel(
     )
 
 
+def ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Bus ratings from the line records (buses on no line take the default ampacity)."""
+    return line_ratings(circuit.read_lines(tables.circuit_text(spark, root)), tables.feeders(spark, root))
+
+
 def load_panel(spark: SparkSession, root: str, span: Span = Span(), keep_site: bool = False) -> DataFrame:
     hourly = meters.hourly_bus_load(tables.meter_readings(spark, root))
-    network = load_network(spark, root)
-    panel = build_panel(hourly, tables.feeders(spark, root), site_hours(spark, root, span), network.ratings, span)
+    panel = build_panel(hourly, tables.feeders(spark, root), site_hours(spark, root, span), ratings(spark, root), span)
     return panel if keep_site else panel.drop("site_id")
 
 
@@ -83,14 +87,13 @@ def bus_hour_panel(spark: SparkSession, root: str) -> DataFrame:
 def thermal_loading(spark: SparkSession, root: str) -> DataFrame:
     """Thermal loading of each metered bus-hour against the bus rating."""
     hourly = meters.hourly_bus_load(tables.meter_readings(spark, root))
-    network = load_network(spark, root)
     p = NetworkParams()
     fd = tables.feeders(spark, root).select("feeder_id", "kv_base")
     default_rating = (
         F.lit(p.norm_amps) * F.coalesce("kv_base", F.lit(p.default_kv_base)) * F.lit(math.sqrt(3.0)) * F.lit(p.power_factor)
     )
     j = (
-        hourly.join(network.ratings.select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
+        hourly.join(ratings(spark, root).select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
         .join(fd, "feeder_id", "left")
         .withColumn("rated_kw", F.coalesce("rated_kw", default_rating))
     )

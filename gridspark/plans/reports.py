@@ -17,6 +17,7 @@ from gridspark.config import PlanningParams
 from gridspark.operators import planning as pl
 from gridspark.plans.network import load_network
 from gridspark.plans.panel import load_panel
+from gridspark.session import cut_lineage
 
 
 def _section(df: DataFrame, name: str, order: list[str], cols: list[str]) -> DataFrame:
@@ -88,7 +89,9 @@ def write_report_bundle(bundle: DataFrame, out_dir: str) -> str:
 
 
 def planning_report_bundle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    bundle = report_bundle(load_panel(spark, root), load_network(spark, root).nodes)
+    # The bundle reads the panel for a dozen sections: materialise it once in the shared checkpoint folder.
+    panel = cut_lineage(load_panel(spark, root))
+    bundle = report_bundle(panel, load_network(spark, root).nodes)
     if out_dir:
         write_report_bundle(bundle, os.path.join(out_dir, "planning_reports"))
     return bundle
