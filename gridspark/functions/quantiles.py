@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridspark.session import cut_lineage
+
 BUCKETS = 1024
 SMALL = 100_000
 MAX_PASSES = 12
@@ -25,8 +27,11 @@ MAX_PASSES = 12
 def exact_quantiles(df: DataFrame, group: str, value: str, qs: tuple[float, ...]) -> DataFrame:
     """(group, q, value) with the exact linearly interpolated q-quantile of non-null values."""
     spark = df.sparkSession
-    data = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
+    # The selection scans the values several times: materialise the two columns once.
+    data = cut_lineage(
+        df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(
+            F.col("v").isNotNull() & ~F.isnan("v")
+        )
     )
     stats = data.groupBy("g").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
     # Targets: one per (group, 0-based rank) needed by any quantile.
