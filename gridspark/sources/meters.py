@@ -45,15 +45,18 @@ def _normalised(readings: DataFrame) -> DataFrame:
     )
 
 
-def current_readings(valid: DataFrame) -> DataFrame:
-    """One row per (meter_id, meter_ts): the one received last (larger reading_id on ties)."""
-    cols = [c for c in CLEAN_COLUMNS if c not in ("meter_id", "meter_ts")] + ["reading_id"]
+def current_readings(valid: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per (meter_id, meter_ts): the one received last (larger reading_id on ties).
+
+    `cols` narrows the carried columns (the winning row's values travel in one struct, which
+    column pruning cannot narrow by itself)."""
+    if cols is None:
+        cols = [c for c in CLEAN_COLUMNS if c not in ("meter_id", "meter_ts")] + ["reading_id"]
     latest = valid.groupBy("meter_id", "meter_ts").agg(
         F.max_by(F.struct(*cols), F.struct("received_at", "reading_id")).alias("r")
     )
-    return latest.select("meter_id", "meter_ts", *[F.col(f"r.{c}").alias(c) for c in cols]).withColumn(
-        "is_corrected", F.col("quality") == "COR"
-    )
+    out = latest.select("meter_id", "meter_ts", *[F.col(f"r.{c}").alias(c) for c in cols])
+    return out.withColumn("is_corrected", F.col("quality") == "COR") if "quality" in cols else out
 
 
 @dataclass
@@ -87,14 +90,14 @@ def ingest_meter_readings(readings: DataFrame, feeders: DataFrame) -> MeterInges
     return MeterIngest(cleaned, quarantine, counts)
 
 
-def kept_readings(readings: DataFrame) -> DataFrame:
+def kept_readings(readings: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Current usable readings (no feeder check): usable kW, the latest received per interval."""
-    return current_readings(_normalised(readings).where(usable_kw()))
+    return current_readings(_normalised(readings).where(usable_kw()), cols)
 
 
 def hourly_bus_load(readings: DataFrame) -> DataFrame:
     """Hourly mean metered kW (and mean non-null kvar) per bus from current usable readings."""
-    kept = kept_readings(readings)
+    kept = kept_readings(readings, ["feeder_id", "bus_name", "kw", "kvar"])
     return kept.groupBy("feeder_id", "bus_name", floor_hour(F.col("meter_ts")).alias("hour_ts")).agg(
         F.avg("kw").alias("load_kw"),
         F.avg("kvar").alias("kvar"),
