@@ -24,12 +24,15 @@ SMALL = 100_000
 MAX_PASSES = 12
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, qs: tuple[float, ...]) -> DataFrame:
-    """(group, q, value) with the exact linearly interpolated q-quantile of non-null values."""
+def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...]) -> DataFrame:
+    """(group columns..., q, value) with the exact linearly interpolated q-quantile of the
+    non-null values of each group; `group` is a column name or a list of them."""
     spark = df.sparkSession
+    groups = [group] if isinstance(group, str) else list(group)
+    key = F.col(groups[0]) if len(groups) == 1 else F.struct(*groups)
     # The selection scans the values several times: materialise the two columns once.
     data = cut_lineage(
-        df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(
+        df.select(key.alias("g"), F.col(value).cast("double").alias("v")).where(
             F.col("v").isNotNull() & ~F.isnan("v")
         )
     )
@@ -86,6 +89,9 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs: tuple[float, ...]
             a, b = order_stats[(row.g, math.floor(h))], order_stats[(row.g, math.ceil(h))]
             out.append((row.g, float(q), a + (h - math.floor(h)) * (b - a)))
     out_schema = T.StructType(
-        [T.StructField(group, data.schema["g"].dataType), T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())]
+        [T.StructField("g", data.schema["g"].dataType), T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())]
     )
-    return spark.createDataFrame(out, out_schema)
+    result = spark.createDataFrame(out, out_schema)
+    if len(groups) == 1:
+        return result.select(F.col("g").alias(groups[0]), "q", "value")
+    return result.select(*[F.col(f"g.{c}").alias(c) for c in groups], "q", "value")

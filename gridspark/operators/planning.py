@@ -212,17 +212,24 @@ def group_profile(panel: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def _quantile_column(df: DataFrame, keys: list[str], value: str, q: float, out: str) -> DataFrame:
+    """Exact q-quantile of value per key by distributed selection (a feeder-hour group grows with
+    the feeder's buses and days, so it is never held in one task)."""
+    return exact_quantiles(df, keys, value, (q,)).select(*keys, F.col("value").alias(out))
+
+
 def hourly_vulnerability(panel: DataFrame) -> DataFrame:
     """Heat-event against normal net load per feeder and hour of day (all 24 hours)."""
     net, heat = F.col("net_load_kw"), F.col("is_heatdome") == 1
     normal = F.col("is_heatdome") == 0
     agg = panel.groupBy("feeder_id", "hour").agg(
         F.avg(F.when(heat, net)).alias("heat_mean"),
-        F.percentile(F.when(heat, net), 0.95).alias("heat_p95"),
         F.max(F.when(heat, net)).alias("heat_max"),
         F.avg(F.when(normal, net)).alias("normal_mean"),
         F.max(F.when(normal, net)).alias("normal_max"),
     )
+    p95 = _quantile_column(panel.where(heat), ["feeder_id", "hour"], "net_load_kw", 0.95, "heat_p95")
+    agg = agg.join(p95, ["feeder_id", "hour"], "left")
     hours = panel.select("feeder_id").distinct().select("feeder_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     j = hours.join(agg, ["feeder_id", "hour"], "left")
     z = F.lit(0.0)
@@ -342,11 +349,11 @@ def heat_event_daily(panel: DataFrame) -> DataFrame:
 
 def evening_profile(panel: DataFrame, p: PlanningParams = PlanningParams(), noon: int = 12) -> DataFrame:
     lo, hi = p.evening_hours
-    eve = panel.where(F.col("hour").between(lo, hi)).groupBy("feeder_id", "hour").agg(
+    evening = panel.where(F.col("hour").between(lo, hi))
+    eve = evening.groupBy("feeder_id", "hour").agg(
         F.avg("net_load_kw").alias("net_mean"),
-        F.percentile("net_load_kw", 0.95).alias("net_p95"),
         F.avg("thermal_pct").alias("thermal_mean"),
-    )
+    ).join(_quantile_column(evening, ["feeder_id", "hour"], "net_load_kw", 0.95, "net_p95"), ["feeder_id", "hour"], "left")
     noon_mean = panel.where(F.col("hour") == noon).groupBy("feeder_id").agg(F.avg("net_load_kw").alias("_noon"))
     return eve.join(noon_mean, "feeder_id", "left").select(
         "feeder_id", "hour", "net_mean", "net_p95", "thermal_mean",
