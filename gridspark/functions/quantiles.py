@@ -1,21 +1,19 @@
 """Exact, linearly interpolated quantiles of very large groups by distributed selection.
 
 `percentile` holds a group's distinct values in one task, which is fine for bounded groups
-(one bus over a span) but not for a whole fleet. Here each wanted order statistic is found
-by histogram refinement: every pass counts the values of the current candidate interval
-into buckets (a distributed group-by), keeps the bucket holding the wanted rank and
-narrows the interval to that bucket's actual minimum and maximum. Once a bucket is small
-(or holds one distinct value) its members are ranked exactly. Only per-target summaries
-(a few rows per group and quantile) reach the driver.
+(one bus over a span) but not for a whole fleet or a feeder holding a large share of the
+rows. Here each wanted order statistic (rank r of group g) is found by histogram refinement:
+every pass counts the values of the current candidate interval into buckets (a distributed
+group-by), keeps the bucket holding rank r and narrows the interval to that bucket's actual
+minimum and maximum. Once an interval is small (or holds one distinct value) its members are
+ranked exactly. The target table (a few rows per group) stays a DataFrame, checkpointed
+between passes; only the count of still-open targets reaches the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridspark.session import cut_lineage
 
@@ -24,74 +22,63 @@ SMALL = 100_000
 MAX_PASSES = 12
 
 
+def _ranks(n, q: float):
+    h = F.lit(q) * (n - 1)
+    return F.floor(h).cast("long"), F.ceil(h).cast("long")
+
+
 def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...]) -> DataFrame:
     """(group columns..., q, value) with the exact linearly interpolated q-quantile of the
     non-null values of each group; `group` is a column name or a list of them."""
-    spark = df.sparkSession
     groups = [group] if isinstance(group, str) else list(group)
-    key = F.col(groups[0]) if len(groups) == 1 else F.struct(*groups)
-    # The selection scans the values several times: materialise the two columns once.
+    # The selection scans the values several times: materialise the needed columns once.
     data = cut_lineage(
-        df.select(key.alias("g"), F.col(value).cast("double").alias("v")).where(
-            F.col("v").isNotNull() & ~F.isnan("v")
-        )
+        df.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     )
-    stats = data.groupBy("g").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    # Targets: one per (group, 0-based rank) needed by any quantile.
-    targets: dict[tuple, dict] = {}
-    for row in stats:
-        for q in qs:
-            h = q * (row.n - 1)
-            for r in {math.floor(h), math.ceil(h)}:
-                targets[(row.g, r)] = {"g": row.g, "r": int(r), "lo": row.lo, "hi": row.hi, "below": 0, "cnt": row.n}
-    schema = T.StructType(
-        [
-            T.StructField("g", data.schema["g"].dataType),
-            T.StructField("r", T.LongType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
-            T.StructField("below", T.LongType()),
-        ]
+    stats = data.groupBy(*groups).agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    ranks = F.array_distinct(F.flatten(F.array(*[F.array(*_ranks(F.col("n"), q)) for q in qs])))
+    targets = cut_lineage(
+        stats.select(*groups, F.explode(ranks).alias("r"), "lo", "hi", F.lit(0).cast("long").alias("below"),
+                     F.col("n").alias("cnt"))
     )
+    key = [*groups, "r"]
     for _ in range(MAX_PASSES):
-        open_t = [t for t in targets.values() if t["cnt"] > SMALL and t["lo"] < t["hi"]]
-        if not open_t:
+        open_t = targets.where((F.col("cnt") > SMALL) & (F.col("lo") < F.col("hi")))
+        if open_t.isEmpty():
             break
-        tdf = spark.createDataFrame([(t["g"], t["r"], t["lo"], t["hi"], t["below"]) for t in open_t], schema)
-        inside = data.join(F.broadcast(tdf), "g").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        inside = data.join(open_t.select(*key, "lo", "hi"), groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
         width = F.col("hi") - F.col("lo")
         bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
-        hist = inside.groupBy("g", "r", bucket.alias("b")).agg(
+        hist = inside.groupBy(*key, bucket.alias("b")).agg(
             F.count("*").alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
         )
-        w = Window.partitionBy("g", "r").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy(*key).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-        chosen = hist.join(F.broadcast(tdf.select("g", "r", "below")), ["g", "r"]).where(
+        chosen = hist.join(open_t.select(*key, "below"), key).where(
             (F.col("below") + F.col("before") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("before") + F.col("c"))
+        ).select(*key, F.col("bmin").alias("_lo"), F.col("bmax").alias("_hi"),
+                 (F.col("below") + F.col("before")).alias("_below"), F.col("c").alias("_cnt"))
+        targets = cut_lineage(
+            targets.join(chosen, key, "left").select(
+                *key,
+                F.coalesce("_lo", "lo").alias("lo"),
+                F.coalesce("_hi", "hi").alias("hi"),
+                F.coalesce("_below", "below").alias("below"),
+                F.coalesce("_cnt", "cnt").alias("cnt"),
+            )
         )
-        for row in chosen.collect():
-            t = targets[(row.g, row.r)]
-            t.update(lo=row.bmin, hi=row.bmax, below=t["below"] + row.before, cnt=row.c)
-    # Final exact ranking inside each small candidate interval.
-    tdf = spark.createDataFrame([(t["g"], t["r"], t["lo"], t["hi"], t["below"]) for t in targets.values()], schema)
-    inside = data.join(F.broadcast(tdf), "g").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    w = Window.partitionBy("g", "r").orderBy("v")
+    inside = data.join(targets, groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    w = Window.partitionBy(*key).orderBy("v")
     picked = (
         inside.withColumn("k", F.col("below") + F.row_number().over(w) - 1)
         .where(F.col("k") == F.col("r"))
-        .select("g", "r", "v")
+        .select(*key, "v")
     )
-    order_stats = {(row.g, row.r): row.v for row in picked.collect()}
-    out = []
-    for row in stats:
-        for q in qs:
-            h = q * (row.n - 1)
-            a, b = order_stats[(row.g, math.floor(h))], order_stats[(row.g, math.ceil(h))]
-            out.append((row.g, float(q), a + (h - math.floor(h)) * (b - a)))
-    out_schema = T.StructType(
-        [T.StructField("g", data.schema["g"].dataType), T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())]
+    per_q = stats.select(*groups, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    per_q = per_q.withColumns({"_h": F.col("q") * (F.col("n") - 1)}).withColumns(
+        {"_a": F.floor("_h").cast("long"), "_b": F.ceil("_h").cast("long")}
     )
-    result = spark.createDataFrame(out, out_schema)
-    if len(groups) == 1:
-        return result.select(F.col("g").alias(groups[0]), "q", "value")
-    return result.select(*[F.col(f"g.{c}").alias(c) for c in groups], "q", "value")
+    lo_v = picked.select(*groups, F.col("r").alias("_a"), F.col("v").alias("_va"))
+    hi_v = picked.select(*groups, F.col("r").alias("_b"), F.col("v").alias("_vb"))
+    j = per_q.join(lo_v, [*groups, "_a"]).join(hi_v, [*groups, "_b"])
+    return j.select(*groups, "q", (F.col("_va") + (F.col("_h") - F.col("_a")) * (F.col("_vb") - F.col("_va"))).alias("value"))
