@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.config import EstimationParams
+from gridspark.functions.quantiles import exact_quantiles
 from gridspark.functions.solar import clear_sky_ghi, pv_kw
 
 
@@ -155,8 +156,15 @@ def scenario_columns(panel: DataFrame, p: EstimationParams = EstimationParams())
 
 
 def load_decomposition(panel: DataFrame) -> DataFrame:
-    """Per feeder and hour of day: mean components of bus load, with net p95 and max."""
-    return panel.groupBy("feeder_id", F.hour("ts").alias("hour")).agg(
+    """Per feeder and hour of day: mean components of bus load, with net p95 and max.
+
+    A feeder-hour group grows with the feeder's buses and days, so its p95 comes from
+    distributed selection instead of holding the group's values in one task."""
+    hourly = panel.withColumn("hour", F.hour("ts"))
+    p95 = exact_quantiles(hourly, ["feeder_id", "hour"], "net_load_kw", (0.95,)).select(
+        "feeder_id", "hour", F.col("value").alias("net_p95_kw")
+    )
+    agg = hourly.groupBy("feeder_id", "hour").agg(
         F.avg("load_kw").alias("base_load_mean_kw"),
         F.avg("ev_charging_kw").alias("ev_mean_kw"),
         F.avg("ev_load_2030_kw").alias("ev_2030_mean_kw"),
@@ -164,7 +172,10 @@ def load_decomposition(panel: DataFrame) -> DataFrame:
         F.avg("storage_net_kw").alias("storage_mean_kw"),
         F.avg("net_load_kw").alias("net_mean_kw"),
         F.avg("net_load_heatdome_kw").alias("heat_load_mean_kw"),
-        F.percentile("net_load_kw", 0.95).alias("net_p95_kw"),
         F.max("net_load_kw").alias("net_max_kw"),
         F.count_distinct("bus_name").alias("n_buses"),
     )
+    return agg.join(p95, ["feeder_id", "hour"], "left").select(
+        "feeder_id", "hour", "base_load_mean_kw", "ev_mean_kw", "ev_2030_mean_kw", "solar_mean_kw", "storage_mean_kw",
+        "net_mean_kw", "heat_load_mean_kw", "net_p95_kw", "net_max_kw", "n_buses",
+    )

@@ -181,3 +181,37 @@ def persistence_forecast(hourly: DataFrame, start: dt.datetime, end: dt.datetime
         F.col("load_kw").alias("actual"),
         "prediction",
     )
+
+
+def feeder_peak_error(fc: DataFrame, target: str = "net_load_kw") -> DataFrame:
+    """Error of the feeder's peak per forecast origin: bus forecasts and actuals are summed per
+    target hour over the feeder's buses (rows holding both), and the largest summed prediction
+    is set against the largest summed actual, with the steps at which each peak falls.
+
+    The per-hour sums combine partially before the shuffle, so a feeder with many buses is
+    spread over tasks; the second aggregate sees at most 24 rows per origin."""
+    s = scored(fc).where((F.col("target") == target) & F.col("actual").isNotNull() & ~F.isnan("actual"))
+    keys = ["run_id", "model", "scenario", "split", "feeder_id", "origin"]
+    per_step = s.groupBy(*keys, "step").agg(
+        F.sum("actual").alias("a"), F.sum("prediction").alias("p"), F.count("*").alias("n")
+    )
+
+    def first_at_max(v: str) -> Column:
+        return F.min_by(F.col("step"), F.struct(-F.col(v), F.col("step")))
+
+    agg = per_step.groupBy(*keys).agg(
+        F.max("a").alias("actual_peak_kw"),
+        F.max("p").alias("predicted_peak_kw"),
+        first_at_max("a").alias("actual_peak_step"),
+        first_at_max("p").alias("predicted_peak_step"),
+        F.count("*").alias("n_steps"),
+        F.max("n").alias("n_buses"),
+    )
+    err = F.col("predicted_peak_kw") - F.col("actual_peak_kw")
+    return agg.select(
+        *keys, "actual_peak_kw", "predicted_peak_kw", err.alias("peak_error_kw"),
+        F.when(F.col("actual_peak_kw") != 0, 100.0 * err / F.abs(F.col("actual_peak_kw"))).alias("peak_error_pct"),
+        "actual_peak_step", "predicted_peak_step",
+        (F.col("predicted_peak_step") - F.col("actual_peak_step")).alias("peak_step_shift"),
+        "n_steps", "n_buses",
+    )

@@ -94,6 +94,17 @@ def scenario_headline(spark: SparkSession, root: str) -> DataFrame:
     return sc.scenario_headline(summary, sc.overload_alerts(summary))
 
 
+def feeder_peak_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, scenario, feeder and origin: summed-feeder peak forecast against the actual peak
+    (kW and percent) and the shift of the peak hour, the error planners alert on."""
+    return ev.feeder_peak_error(_fc(spark, root))
+
+
+def scenario_profile_per_bus(spark: SparkSession, root: str) -> DataFrame:
+    """Step-0 scenario forecast per bus and origin beside the baseline, with the deltas."""
+    return sc.bus_scenario_profile(_fc(spark, root))
+
+
 # Reference SQL (DuckDB) of the forecast evaluations. Landed copies are read once.
 _FC = """
 fc AS (SELECT * FROM forecasts
@@ -243,3 +254,26 @@ SELECT a.feeder_id, a.bus_name, date_trunc('day', a.hour_ts) AS origin, CAST(hou
 FROM h a JOIN h b ON a.feeder_id = b.feeder_id AND a.bus_name = b.bus_name AND b.hour_ts = a.hour_ts - INTERVAL 24 HOUR
 WHERE a.hour_ts BETWEEN TIMESTAMP '2024-06-01 00:00:00' AND TIMESTAMP '2024-08-31 23:00:00'
 """
+
+FEEDER_PEAK_FORECAST_ERROR_SQL = "WITH " + _FC + """,
+st AS (SELECT run_id, model, scenario, split, feeder_id, origin, step, sum(actual) AS a, sum(prediction) AS p,
+              count(*) AS n
+       FROM sc WHERE target = 'net_load_kw' AND actual IS NOT NULL AND NOT isnan(actual) GROUP BY ALL),
+mx AS (SELECT *, max(a) OVER w AS amax, max(p) OVER w AS pmax
+       FROM st WINDOW w AS (PARTITION BY run_id, model, scenario, split, feeder_id, origin))
+SELECT run_id, model, scenario, split, feeder_id, origin, amax AS actual_peak_kw, pmax AS predicted_peak_kw,
+       pmax - amax AS peak_error_kw, CASE WHEN amax <> 0 THEN 100 * (pmax - amax) / abs(amax) END AS peak_error_pct,
+       min(step) FILTER (WHERE a = amax) AS actual_peak_step, min(step) FILTER (WHERE p = pmax) AS predicted_peak_step,
+       min(step) FILTER (WHERE p = pmax) - min(step) FILTER (WHERE a = amax) AS peak_step_shift,
+       count(*) AS n_steps, max(n) AS n_buses
+FROM mx GROUP BY run_id, model, scenario, split, feeder_id, origin, amax, pmax
+"""
+
+SCENARIO_PROFILE_PER_BUS_SQL = "WITH " + _POINT + """,
+per AS (SELECT feeder_id, bus_name, origin, scenario, avg(load) AS load_kw, avg(thermal) AS thermal_pct
+        FROM pt WHERE step = 0 GROUP BY ALL)
+SELECT p.feeder_id, p.bus_name, p.scenario, p.origin, p.load_kw, b.load_kw AS base_load_kw,
+       p.load_kw - b.load_kw AS delta_load_kw, p.thermal_pct, b.thermal_pct AS base_thermal_pct,
+       p.thermal_pct - b.thermal_pct AS delta_thermal_pct
+FROM per p LEFT JOIN (SELECT * FROM per WHERE scenario = 'baseline') b USING (feeder_id, bus_name, origin)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.config import Span
@@ -61,6 +61,22 @@ def ingest_weather(spark: SparkSession, root: str, out_dir: str | None = None) -
     return run.hourly
 
 
+def weather_gap_fill(spark: SparkSession, root: str, span: Span = Span()) -> DataFrame:
+    """Hourly temperature for every site and hour of the span: observed hours as ingested,
+    inner gaps interpolated linearly in time, the ends held at the nearest observation, with
+    each site's share of observed hours. A site's series is bounded by the span, so the
+    per-site windows stay small however many sites the fleet has."""
+    sites = tables.sites(spark, root).select("site_id").distinct()
+    spine = ts_ops.hourly_spine(sites, span, ts_col="hour_ts")
+    known = ingest_weather(spark, root).select("site_id", "hour_ts", "temp_c")
+    filled = ts_ops.interpolate_time(spine.join(known, ["site_id", "hour_ts"], "left"), ["site_id"], "hour_ts", "temp_c")
+    share = F.avg(F.col("is_observed").cast("double")).over(Window.partitionBy("site_id"))
+    return filled.select(
+        "site_id", "hour_ts", "temp_c", weather.to_fahrenheit(F.col("temp_c")).alias("temp_f"), "is_observed",
+        share.alias("observed_share"),
+    )
+
+
 def read_system_demand(spark: SparkSession, root: str) -> DataFrame:
     return demand.read_system_demand(tables.demand_pages(spark, root)).select(
         "page_id", "region_id", "hour_ts", "respondent", "system_demand_mw"
@@ -214,3 +230,22 @@ SELECT region_id, hour_ts,
   v IS NOT NULL AS is_observed
 FROM pn
 """
+
+WEATHER_GAP_FILL_SQL = "WITH " + WEATHER_CTE + """,
+g AS (SELECT st.site_id, sp.ts AS hour_ts, w.temp_c AS v
+      FROM (SELECT DISTINCT site_id FROM sites) st CROSS JOIN span sp
+      LEFT JOIN site_wx w ON w.site_id = st.site_id AND w.hour_ts = sp.ts),
+pn AS (SELECT *,
+  last_value(CASE WHEN v IS NOT NULL THEN hour_ts END IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY hour_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pt,
+  last_value(v IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY hour_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+  first_value(CASE WHEN v IS NOT NULL THEN hour_ts END IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY hour_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nt,
+  first_value(v IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY hour_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
+  FROM g),
+f AS (SELECT site_id, hour_ts,
+  CASE WHEN v IS NOT NULL THEN v WHEN pt IS NULL THEN nv WHEN nt IS NULL THEN pv
+       ELSE pv + (nv - pv) * (epoch(hour_ts) - epoch(pt)) / (epoch(nt) - epoch(pt)) END AS temp_c,
+  v IS NOT NULL AS is_observed FROM pn)
+SELECT site_id, hour_ts, temp_c, temp_c * 9 / 5 + 32 AS temp_f, is_observed,
+       avg(CAST(is_observed AS DOUBLE)) OVER (PARTITION BY site_id) AS observed_share
+FROM f
+"""

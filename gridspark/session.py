@@ -45,7 +45,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Only when the session names none (a local test run) is a fresh scratch folder set.
+    Only a local-mode session (tests, single-machine runs) that names none gets a fresh
+    scratch folder; on a cluster a machine-local folder would not survive executor loss,
+    so an unset folder is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: these jobs checkpoint derived tables")
         configured = tempfile.mkdtemp(prefix="gridspark-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
