@@ -27,14 +27,17 @@ def _ranks(n, q: float):
     return F.floor(h).cast("long"), F.ceil(h).cast("long")
 
 
-def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...]) -> DataFrame:
+def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...], materialized: bool = False) -> DataFrame:
     """(group columns..., q, value) with the exact linearly interpolated q-quantile of the
-    non-null values of each group; `group` is a column name or a list of them."""
+    non-null values of each group; `group` is a column name or a list of them.
+
+    The selection scans the values several times, so they are materialised once; a caller
+    that has already cut the lineage of `df` (and reads it for other aggregates too) passes
+    `materialized=True` so the input is not written twice."""
     groups = [group] if isinstance(group, str) else list(group)
-    # The selection scans the values several times: materialise the needed columns once.
-    data = cut_lineage(
-        df.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
+    data = df.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    if not materialized:
+        data = cut_lineage(data)
     stats = data.groupBy(*groups).agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     ranks = F.array_distinct(F.flatten(F.array(*[F.array(*_ranks(F.col("n"), q)) for q in qs])))
     targets = cut_lineage(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridspark.config import EstimationParams
 from gridspark.functions.quantiles import exact_quantiles
 from gridspark.functions.solar import clear_sky_ghi, pv_kw
+from gridspark.session import cut_lineage
 
 
 def shape_lookup(shapes: DataFrame, profile: str) -> DataFrame:
@@ -95,13 +96,16 @@ def heat_multiplier(df: DataFrame) -> DataFrame:
 
 def site_factors(site_hours: DataFrame, sites: DataFrame, shapes: DataFrame,
                  p: EstimationParams = EstimationParams()) -> DataFrame:
-    """All shared hourly factors per site and hour."""
+    """All shared hourly factors per site and hour, including irradiance relative to the
+    site's peak (a window over the site's hours, before anything fans out to buses)."""
     df = impute_irradiance(site_hours, sites, p)
     df = pv_output(df, p)
     df = load_multiplier(df, shapes)
     df = ev_load(df, shapes, p)
     df = storage_schedule(df, p)
-    return heat_multiplier(df)
+    peak = F.max("ghi_filled").over(Window.partitionBy("site_id"))
+    ratio = F.least(F.col("ghi_filled") / F.greatest(peak, F.lit(1.0)), F.lit(1.0))
+    return heat_multiplier(df).withColumn("clearsky_ratio", ratio)
 
 
 def _flag(c: str) -> Column:
@@ -120,7 +124,8 @@ def estimate_bus_load(nodes: DataFrame, feeders: DataFrame, factors: DataFrame,
     j = buses.join(factors, ["site_id", "ts"], "left")
     est_load = F.when(F.col("base_kw") > 0, F.col("base_kw") * F.col("load_mult")).otherwise(F.lit(0.0))
     out = j.select(
-        "feeder_id", "bus_name", "ts", "site_id", "temp_f", "ghi_filled", "is_heatdome", "heat_scenario_mult",
+        "feeder_id", "bus_name", "ts", "site_id", "temp_f", "ghi_filled", "clearsky_ratio", "is_heatdome",
+        "heat_scenario_mult",
         "load_mult", "temp_x_load_mult", "is_solar_bus", "is_ev_bus", "is_storage_bus", "is_substation",
         "is_reg_secondary",
         est_load.alias("load_kw"),
@@ -160,8 +165,10 @@ def load_decomposition(panel: DataFrame) -> DataFrame:
 
     A feeder-hour group grows with the feeder's buses and days, so its p95 comes from
     distributed selection instead of holding the group's values in one task."""
-    hourly = panel.withColumn("hour", F.hour("ts"))
-    p95 = exact_quantiles(hourly, ["feeder_id", "hour"], "net_load_kw", (0.95,)).select(
+    cols = ["load_kw", "ev_charging_kw", "ev_load_2030_kw", "pv_output_kw", "storage_net_kw", "net_load_kw",
+            "net_load_heatdome_kw"]
+    hourly = cut_lineage(panel.select("feeder_id", "bus_name", F.hour("ts").alias("hour"), *cols))
+    p95 = exact_quantiles(hourly, ["feeder_id", "hour"], "net_load_kw", (0.95,), materialized=True).select(
         "feeder_id", "hour", F.col("value").alias("net_p95_kw")
     )
     agg = hourly.groupBy("feeder_id", "hour").agg(

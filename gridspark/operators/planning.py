@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridspark.config import PlanningParams
 from gridspark.functions.quantiles import exact_quantiles
 from gridspark.functions.timeutil import ts_lit
+from gridspark.session import cut_lineage
 
 BUS = ["feeder_id", "bus_name"]
 
@@ -214,14 +215,16 @@ def group_profile(panel: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _quantile_column(df: DataFrame, keys: list[str], value: str, q: float, out: str) -> DataFrame:
     """Exact q-quantile of value per key by distributed selection (a feeder-hour group grows with
-    the feeder's buses and days, so it is never held in one task)."""
-    return exact_quantiles(df, keys, value, (q,)).select(*keys, F.col("value").alias(out))
+    the feeder's buses and days, so it is never held in one task). `df` is materialised."""
+    return exact_quantiles(df, keys, value, (q,), materialized=True).select(*keys, F.col("value").alias(out))
 
 
 def hourly_vulnerability(panel: DataFrame) -> DataFrame:
     """Heat-event against normal net load per feeder and hour of day (all 24 hours)."""
     net, heat = F.col("net_load_kw"), F.col("is_heatdome") == 1
     normal = F.col("is_heatdome") == 0
+    # Read by the aggregates, the quantile selection and the hour grid: materialised once.
+    panel = cut_lineage(panel.select("feeder_id", "hour", "net_load_kw", "is_heatdome"))
     agg = panel.groupBy("feeder_id", "hour").agg(
         F.avg(F.when(heat, net)).alias("heat_mean"),
         F.max(F.when(heat, net)).alias("heat_max"),
@@ -349,6 +352,9 @@ def heat_event_daily(panel: DataFrame) -> DataFrame:
 
 def evening_profile(panel: DataFrame, p: PlanningParams = PlanningParams(), noon: int = 12) -> DataFrame:
     lo, hi = p.evening_hours
+    panel = cut_lineage(panel.select("feeder_id", "hour", "net_load_kw", "thermal_pct").where(
+        F.col("hour").between(lo, hi) | (F.col("hour") == noon)
+    ))
     evening = panel.where(F.col("hour").between(lo, hi))
     eve = evening.groupBy("feeder_id", "hour").agg(
         F.avg("net_load_kw").alias("net_mean"),
@@ -395,10 +401,11 @@ def distribution_profile(panel: DataFrame, cols: tuple[str, ...] = ("thermal_pct
     long = panel.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("x")
     ).select("x.column_name", "x.v")
+    long = cut_lineage(long.where(F.col("v").isNotNull() & ~F.isnan("v")))
     moments = long.groupBy("column_name").agg(
         F.avg("v").alias("mean"), F.max("v").alias("max"), F.count("v").alias("n")
     )
-    qs = exact_quantiles(long, "column_name", "v", (0.95, 0.99))
+    qs = exact_quantiles(long, "column_name", "v", (0.95, 0.99), materialized=True)
     wide = qs.groupBy("column_name").agg(
         F.max(F.when(F.col("q") == 0.95, F.col("value"))).alias("p95"),
         F.max(F.when(F.col("q") == 0.99, F.col("value"))).alias("p99"),

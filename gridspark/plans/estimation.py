@@ -96,13 +96,11 @@ def build_bus_panel(spark: SparkSession, root: str, span: Span = Span(), split:
         F.col("system_demand_mw"), F.col("demand_norm").alias("system_demand_mw_norm"),
     )
     region = tables.sites(spark, root).select("site_id", "demand_region")
-    site_peak = F.max("ghi_filled").over(Window.partitionBy("site_id"))
     j = (
         panel.join(region, "site_id", "left")
         .join(demand, ["demand_region", "ts"], "left")
         .join(network.ratings.select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
         .join(network.nodes.select("feeder_id", "bus_name", "bus_id"), ["feeder_id", "bus_name"], "left")
-        .withColumn("clearsky_ratio", F.least(F.col("ghi_filled") / F.greatest(site_peak, F.lit(1.0)), F.lit(1.0)))
         .withColumn("thermal_pct", thermal_pct(F.col("net_load_kw"), F.col("rated_kw")))
     )
     j = ts_ops.calendar_features(j)
