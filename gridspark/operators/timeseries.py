@@ -125,16 +125,46 @@ def lag_features(df: DataFrame, keys: list[str], ts: str = "ts", load: str = "ne
 
 def rolling_stats(df: DataFrame, keys: list[str], ts: str = "ts", value: str = "net_load_kw", n: int = 168,
                   prefix: str = "load_roll7d") -> DataFrame:
-    """Trailing mean and sample deviation over the last n rows including the current one."""
-    w = Window.partitionBy(*keys).orderBy(ts).rowsBetween(-(n - 1), 0)
-    cnt = F.count(value).over(w)
-    std = F.stddev_samp(value).over(w)
-    return df.withColumns(
+    """Trailing mean and sample deviation over the last n rows including the current one.
+
+    A sliding frame re-aggregates all n rows at every row. Instead the series is cut into blocks
+    of n rows: each trailing window is the head of its own block up to the row (a running
+    aggregate, updated once per row) plus the tail of the previous block from n - 1 rows back
+    (a running aggregate in reverse order, read by a lag). The two parts are merged with the
+    pairwise update of count, mean and sum of squared deviations, which stays exact to rounding
+    and costs the same whatever n is. Null values are skipped, as a frame aggregate skips them."""
+    v = F.col(value).cast("double")
+    series = Window.partitionBy(*keys).orderBy(ts)
+    head = Window.partitionBy(*keys, "_blk").orderBy(F.col(ts).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    tail = Window.partitionBy(*keys, "_blk").orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn("_rn", F.row_number().over(series) - 1).withColumn("_blk", F.floor(F.col("_rn") / n))
+    out = out.withColumns(
         {
-            f"{prefix}_mean": F.avg(value).over(w),
-            f"{prefix}_std": F.when(cnt == 1, F.lit(0.0)).when(cnt > 1, std),
+            "_hn": F.count(v).over(head), "_hm": F.avg(v).over(head), "_hv": F.var_pop(v).over(head),
+            "_tn": F.count(v).over(tail), "_tm": F.avg(v).over(tail), "_tv": F.var_pop(v).over(tail),
         }
     )
+    # The last row of a block spans exactly its own block: no tail part.
+    with_tail = F.pmod(F.col("_rn"), F.lit(n)) < n - 1
+
+    def back(c: str) -> Column:
+        return F.when(with_tail, F.lag(c, n - 1).over(series))
+
+    out = out.withColumns({"_pn": F.coalesce(back("_tn"), F.lit(0)), "_pm": back("_tm"), "_pv": back("_tv")})
+    a_n, b_n = F.col("_hn").cast("double"), F.col("_pn").cast("double")
+    a_m, b_m = F.coalesce(F.col("_hm"), F.lit(0.0)), F.coalesce(F.col("_pm"), F.lit(0.0))
+    total = a_n + b_n
+    m2 = (
+        F.coalesce(F.col("_hv"), F.lit(0.0)) * a_n + F.coalesce(F.col("_pv"), F.lit(0.0)) * b_n
+        + (b_m - a_m) * (b_m - a_m) * a_n * b_n / total
+    )
+    std = F.sqrt(F.greatest(m2, F.lit(0.0)) / (total - 1.0))
+    return out.withColumns(
+        {
+            f"{prefix}_mean": F.when(total > 0, (a_n * a_m + b_n * b_m) / total),
+            f"{prefix}_std": F.when(total == 1, F.lit(0.0)).when(total > 1, std),
+        }
+    ).drop("_rn", "_blk", "_hn", "_hm", "_hv", "_tn", "_tm", "_tv", "_pn", "_pm", "_pv")
 
 
 def assign_split(df: DataFrame, ts: str = "ts", params: SplitParams = SplitParams()) -> DataFrame:

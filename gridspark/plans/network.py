@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.config import NetworkParams
 from gridspark.operators import network as net
+from gridspark.session import cut_lineage
 from gridspark.sources import circuit, tables
 
 
@@ -34,7 +35,9 @@ class Network:
 def build_network(
     circuit_text: DataFrame, feeders: DataFrame, bus_roles: DataFrame, params: NetworkParams = NetworkParams()
 ) -> Network:
-    text = circuit_text.select("feeder_id", "file_name", "line_no", "line")
+    # Every record kind and every derived table parses the same lines: read and de-duplicate
+    # them once, not once per use.
+    text = cut_lineage(circuit_text.select("feeder_id", "file_name", "line_no", "line"))
     coords = circuit.read_bus_coords(text)
     loads = circuit.read_loads(text)
     codes = circuit.read_line_codes(text, params)

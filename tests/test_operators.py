@@ -217,3 +217,33 @@ def test_sliding_windows_drop_gaps_and_split_crossings(spark):
     first = out[0]
     assert first.inputs == [float(i) for i in range(origins[0] - 24, origins[0])]
     assert first.labels == [float(i) for i in range(origins[0], origins[0] + 24)]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5])
+def test_rolling_stats_match_a_brute_force_trailing_window(spark, n):
+    rng = np.random.default_rng(n)
+    rows = []
+    for key, length in (("a", 17), ("b", 4), ("c", 1), ("allnull", 6)):
+        for t in hours(length):
+            v = None if key == "allnull" or rng.random() < 0.2 else float(rng.normal(100.0, 10.0))
+            rows.append((key, t, v))
+    rows += [("flat", t, 5.0) for t in hours(9)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    got = ts_ops.rolling_stats(df, ["k"], "ts", "v", n=n, prefix="r").orderBy("k", "ts").collect()
+    by_key = {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_key.setdefault(k, []).append(v)
+    want = []
+    for k in sorted(by_key):
+        vals = by_key[k]
+        for i in range(len(vals)):
+            w = [x for x in vals[max(0, i - n + 1): i + 1] if x is not None]
+            mean = float(np.mean(w)) if w else None
+            std = None if not w else (0.0 if len(w) == 1 else float(np.std(w, ddof=1)))
+            want.append((mean, std))
+    assert len(got) == len(want)
+    for r, (mean, std) in zip(got, want):
+        assert (r.r_mean is None) == (mean is None) and (r.r_std is None) == (std is None)
+        if mean is not None:
+            assert r.r_mean == pytest.approx(mean, rel=1e-12)
+            assert r.r_std == pytest.approx(std, rel=1e-9, abs=1e-9)
