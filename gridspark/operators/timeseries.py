@@ -79,6 +79,22 @@ def interpolate_time(series: DataFrame, keys: list[str], ts: str, value: str) ->
     return df.withColumn("is_observed", F.col(value).isNotNull()).withColumn(value, filled).drop("_p", "_prev", "_next")
 
 
+def overlay_observed(spine: DataFrame, observed: DataFrame, fallback: DataFrame, keys: list[str], ts: str,
+                     value: str) -> DataFrame:
+    """The observed value at each spine row where there is one, else the caller's fallback (such as
+    seasonal normals keyed the same way), with `is_observed` and each key's share of observed rows.
+
+    All three inputs are keyed by (keys..., ts); the share is a window over one key's rows."""
+    obs = observed.select(*keys, ts, F.col(value).alias("_obs"))
+    fb = fallback.select(*keys, ts, F.col(value).alias("_fb"))
+    j = spine.select(*keys, ts).join(obs, [*keys, ts], "left").join(fb, [*keys, ts], "left")
+    seen = F.col("_obs").isNotNull()
+    return j.select(
+        *keys, ts, F.coalesce("_obs", "_fb").alias(value), seen.alias("is_observed"),
+        F.avg(seen.cast("double")).over(Window.partitionBy(*keys)).alias("share_observed"),
+    )
+
+
 def peak_normalize(df: DataFrame, value: str, keys: list[str], out: str) -> DataFrame:
     """value divided by the key's largest value; null when that peak is null or 0."""
     peak = F.max(value).over(Window.partitionBy(*keys))

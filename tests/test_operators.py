@@ -247,3 +247,27 @@ def test_rolling_stats_match_a_brute_force_trailing_window(spark, n):
         if mean is not None:
             assert r.r_mean == pytest.approx(mean, rel=1e-12)
             assert r.r_std == pytest.approx(std, rel=1e-9, abs=1e-9)
+
+
+def test_overlay_observed_prefers_observations_and_reports_the_share(spark):
+    spine = spark.createDataFrame([(k, t) for k in ("s1", "s2") for t in hours(4)], "site_id string, ts timestamp_ntz")
+    observed = spark.createDataFrame(
+        [("s1", hours(4)[0], 30.0), ("s1", hours(4)[2], None), ("s1", hours(4)[3], 33.0), ("s9", hours(4)[0], 1.0)],
+        "site_id string, ts timestamp_ntz, temp_f double",
+    )
+    fallback = spark.createDataFrame([(k, t, 20.0) for k in ("s1", "s2") for t in hours(3)],
+                                     "site_id string, ts timestamp_ntz, temp_f double")
+    out = ts_ops.overlay_observed(spine, observed, fallback, ["site_id"], "ts", "temp_f").orderBy("site_id", "ts").collect()
+    assert [r.temp_f for r in out] == [30.0, 20.0, 20.0, 33.0, 20.0, 20.0, 20.0, None]
+    assert [r.is_observed for r in out][:4] == [True, False, False, True]
+    assert {r.site_id: r.share_observed for r in out} == {"s1": 0.5, "s2": 0.0}
+
+
+def test_unscale_inverts_scale(spark):
+    from gridspark.operators.forecasting import fit_scaler, scale, unscale
+
+    df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0), (None, 5.0), (8.0, 5.0)], "a double, b double")
+    stats = fit_scaler(df, ("a", "b")).collect()
+    back = unscale(scale(df, stats, ("a", "b")).drop("a", "b"), stats, ("a", "b")).collect()
+    assert [r.a for r in back] == pytest.approx([1.0, 3.0, 4.0, 8.0])
+    assert [r.b for r in back] == pytest.approx([5.0] * 4)
