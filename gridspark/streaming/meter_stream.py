@@ -5,12 +5,16 @@ correction must replace a value already folded into an hourly mean, the operator
 per (feeder_id, bus_name, hour_ts), the current reading of each meter interval in
 Structured Streaming state (`applyInPandasWithState`) and re-emits the hour's mean when
 any of its readings changes. State per bus-hour is bounded by the meters and intervals of
-one hour. Output rows are updates keyed by bus-hour; the sink keeps the latest per key.
+one hour, and on a stream an event-time watermark (the allowed lateness, longer than the
+month readings may arrive late) drops an hour's state once no reading can reach it any more,
+so the state store does not grow with the stream's history. Output rows are updates keyed by
+bus-hour; the sink keeps the latest per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -59,8 +63,15 @@ def prepare(readings: DataFrame) -> DataFrame:
     )
 
 
-def fold_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new readings of one bus-hour into its state and emit the hour's current mean."""
+def fold_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+              lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    """Merge new readings of one bus-hour into its state and emit the hour's current mean.
+
+    With a lateness, the state expires when the watermark passes the hour's end plus the
+    lateness; an expired hour has already emitted its final mean and emits nothing more."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     parts = [b[STATE_COLS] for b in batches]
     if state.exists:
         old = state.get
@@ -69,6 +80,9 @@ def fold_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     rows = rows.sort_values(["received_at", "reading_id"]).drop_duplicates(["meter_id", "meter_ts"], keep="last")
     state.update(tuple(rows[c].tolist() for c in STATE_COLS))
     feeder_id, bus_name, hour_ts = key
+    if lateness_ms is not None:
+        hour_end_ms = int(pd.Timestamp(hour_ts).value // 1_000_000) + 3_600_000
+        state.setTimeoutTimestamp(hour_end_ms + lateness_ms)
     yield pd.DataFrame(
         {
             "feeder_id": [feeder_id],
@@ -80,10 +94,29 @@ def fold_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     )
 
 
-def hourly_load_updates(readings: DataFrame) -> DataFrame:
-    """Streaming (or batch) DataFrame of bus-hour updates: the current mean after each change."""
-    return prepare(readings).groupBy("feeder_id", "bus_name", "hour_ts").applyInPandasWithState(
-        fold_hour, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+DEFAULT_LATENESS = "35 days"
+
+
+def _milliseconds(interval: str) -> int:
+    number, unit = interval.split()
+    scale = {"day": 86_400_000, "hour": 3_600_000, "minute": 60_000, "second": 1_000}[unit.rstrip("s")]
+    return int(float(number) * scale)
+
+
+def hourly_load_updates(readings: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """Streaming (or batch) DataFrame of bus-hour updates: the current mean after each change.
+
+    On a stream, `lateness` ("<n> days|hours|minutes|seconds") sets the event-time watermark
+    on the reading's hour; rows older than the watermark are dropped and expired hours leave
+    the state store. None keeps every hour's state for the life of the query."""
+    prepared = prepare(readings)
+    if lateness is None or not readings.isStreaming:
+        fold, timeout = fold_hour, GroupStateTimeout.NoTimeout
+    else:
+        prepared = prepared.withColumn("event_ts", F.col("hour_ts").cast("timestamp")).withWatermark("event_ts", lateness)
+        fold, timeout = partial(fold_hour, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
+    return prepared.groupBy("feeder_id", "bus_name", "hour_ts").applyInPandasWithState(
+        fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
 
 

@@ -42,6 +42,27 @@ def test_stream_resumes_and_applies_late_corrections(spark, tmp_path):
     assert batch == out2
 
 
+def test_stream_drops_hours_older_than_the_allowed_lateness(spark, tmp_path):
+    # Readings made up for the test: a first hour, readings 40 days later that move the
+    # watermark past it, then a correction of the first hour and one of a recent hour.
+    root = tmp_path / "tables"
+    landing = root / "meter_readings"
+    state = str(tmp_path / "state")
+    later = T0 + dt.timedelta(days=40)
+
+    def land(rows):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+        return {(r.hour_ts, r.bus_name): r.load_kw for r in streams.stream_hourly_bus_load(spark, str(root), state).collect()}
+
+    land([(1, "m1", "f", "b1", T0, 60, 10.0, None, "ACT", T0)])
+    land([(2, "m1", "f", "b1", later, 60, 50.0, None, "ACT", later)])
+    out = land([
+        (3, "m1", "f", "b1", T0, 60, 99.0, None, "COR", later + dt.timedelta(hours=1)),
+        (4, "m1", "f", "b1", later, 60, 55.0, None, "COR", later + dt.timedelta(hours=1)),
+    ])
+    assert out == {(T0, "b1"): 10.0, (later, "b1"): 55.0}
+
+
 def test_merge_is_idempotent_and_equals_a_full_rebuild(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.001")
     readings = spark.read.parquet(os.path.join(root, "meter_readings.parquet"))
