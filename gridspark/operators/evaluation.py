@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import add_hours, ts_lit
+from gridspark.session import cut_lineage
 
 QUANTILES = (0.1, 0.5, 0.9)
 ROW_KEY = ["run_id", "scenario", "feeder_id", "bus_name", "origin", "step", "target"]
@@ -56,8 +57,8 @@ def bus_errors(fc: DataFrame, split: str = "test", scenario: str = "baseline") -
     r2 = F.when(F.col("_sst") != 0, 1.0 - F.col("_sse") / F.col("_sst")).otherwise(
         F.when(F.col("_max_abs_e") == 0, 1.0).otherwise(0.0)
     )
-    w = Window.partitionBy("run_id", "target").orderBy(F.desc("mae"), "bus_name", "feeder_id")
-    return agg.select(*keys, "mae", "rmse", r2.alias("r2")).withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc("mae"), F.asc("bus_name"), F.asc("feeder_id")]
+    return distributed_rank(agg.select(*keys, "mae", "rmse", r2.alias("r2")), ["run_id", "target"], order)
 
 
 def quantile_rows(fc: DataFrame, split: str = "test", model: str = "quantile") -> DataFrame:
@@ -113,6 +114,28 @@ def violation_rate(fc: DataFrame) -> DataFrame:
     )
 
 
+def distributed_rank(df: DataFrame, group: list[str], order: list[Column], name: str = "rank",
+                     parts: int | None = None) -> DataFrame:
+    """row_number() within each group by `order` (a total order), without a group in one task.
+
+    Rows are range-partitioned on (group, order), so every range holds consecutive ranks; a row's
+    rank is its position inside its range plus the sizes of the group's earlier ranges. The
+    counts per (range, group) are a table of at most parts x groups rows. The ranged rows are
+    checkpointed so that the counts and the numbering see the same ranges."""
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+    tagged = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
+    counts = tagged.groupBy("_range", *group).agg(F.count("*").alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", *group, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range", *group).orderBy(*order)
+    return (
+        tagged.join(offsets, ["_range", *group])
+        .withColumn(name, (F.row_number().over(inside) + F.col("_offset")).cast("int"))
+        .select(*df.columns, name)
+    )
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salts: int = 64) -> DataFrame:
     """The first k rows per group by `order`, in two levels: first within salted sub-groups,
     then within the group, so a large group is never sorted whole in one task."""

@@ -271,3 +271,18 @@ def test_unscale_inverts_scale(spark):
     back = unscale(scale(df, stats, ("a", "b")).drop("a", "b"), stats, ("a", "b")).collect()
     assert [r.a for r in back] == pytest.approx([1.0, 3.0, 4.0, 8.0])
     assert [r.b for r in back] == pytest.approx([5.0] * 4)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_distributed_rank_equals_row_number(spark, parts):
+    from pyspark.sql import Window
+
+    rng = np.random.default_rng(parts)
+    rows = [(int(g), f"b{i}", float(rng.integers(0, 5)) if rng.random() > 0.1 else None)
+            for g in (1, 2) for i in range(40)]
+    rows.append((3, "only", 1.0))
+    df = spark.createDataFrame(rows, "g int, bus string, mae double")
+    order = [F.desc("mae"), F.asc("bus")]
+    got = {(r.g, r.bus): r.rank for r in ev.distributed_rank(df, ["g"], order, parts=parts).collect()}
+    want = {(r.g, r.bus): r.rank for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want
