@@ -442,3 +442,41 @@ def panel_checks(panel_split: DataFrame) -> DataFrame:
         *keys, "n_rows", "n_buses", "n_hours", "first_ts", "last_ts", "heat_hours", "feeder_peak_kw",
         "feeder_peak_ts", "null_net_rows",
     )
+
+
+def coincident_peak(panel: DataFrame) -> DataFrame:
+    """Per feeder and day: the peak of the load summed over buses (coincident peak) and its first
+    hour, beside the sum of each bus's own daily peak; their ratio is the diversity factor that
+    sizes a feeder head below the sum of its buses' peaks. Both sums combine partially before
+    their shuffles, so a feeder with many buses spreads over tasks."""
+    net = F.col("net_load_kw")
+    per_hour = panel.groupBy("feeder_id", "date", "ts").agg(F.sum(net).alias("_sum")).where(F.col("_sum").isNotNull())
+    feeder_day = per_hour.groupBy("feeder_id", "date").agg(
+        F.max("_sum").alias("coincident_peak_kw"),
+        F.min_by(F.hour("ts"), F.struct(-F.col("_sum"), F.col("ts"))).alias("peak_hour"),
+    )
+    bus_day = panel.groupBy("feeder_id", "bus_name", "date").agg(F.max(net).alias("_bus_peak"))
+    buses = bus_day.groupBy("feeder_id", "date").agg(
+        F.sum("_bus_peak").alias("sum_bus_peaks_kw"), F.count("_bus_peak").alias("n_buses")
+    )
+    peak = F.col("coincident_peak_kw")
+    return feeder_day.join(buses, ["feeder_id", "date"], "left").select(
+        "feeder_id", "date", "coincident_peak_kw", "peak_hour", "sum_bus_peaks_kw", "n_buses",
+        F.when(peak > 0, F.col("sum_bus_peaks_kw") / peak).alias("diversity_factor"),
+    )
+
+
+def load_factor(panel: DataFrame, near_peak: float = 0.8) -> DataFrame:
+    """Per bus: mean over peak net load (load factor) and the hours at or above `near_peak` of the
+    peak. The peak is a window over the bus's own rows, which the following aggregate reuses
+    (same partitioning), so the panel is shuffled once."""
+    net = F.col("net_load_kw")
+    rows = panel.where(net.isNotNull()).withColumn("_peak", F.max(net).over(Window.partitionBy(*BUS)))
+    agg = rows.groupBy(*BUS).agg(
+        F.avg(net).alias("mean_kw"), F.max(net).alias("peak_kw"), F.count("*").alias("n_hours"),
+        F.count_if((F.col("_peak") > 0) & (net >= near_peak * F.col("_peak"))).alias("hours_near_peak"),
+    )
+    return agg.select(
+        *BUS, "mean_kw", "peak_kw", F.when(F.col("peak_kw") > 0, F.col("mean_kw") / F.col("peak_kw")).alias("load_factor"),
+        "hours_near_peak", "n_hours",
+    )

@@ -129,6 +129,17 @@ def panel_checks(spark: SparkSession, root: str) -> DataFrame:
     return pl.panel_checks(ts_ops.assign_split(load_panel(spark, root)))
 
 
+def feeder_coincident_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per feeder and day: coincident peak of the summed bus load, its hour, the sum of bus peaks
+    and the diversity factor."""
+    return pl.coincident_peak(load_panel(spark, root))
+
+
+def bus_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Per bus: load factor (mean over peak) and hours near the peak."""
+    return pl.load_factor(load_panel(spark, root))
+
+
 # Reference SQL (DuckDB) of the planning reports, on top of the panel's reference SQL.
 _STATS = PANEL_CTE + """,
 agg AS (
@@ -349,3 +360,22 @@ UNION ALL
 SELECT 'net_load_kw', avg(net_load_kw), quantile_cont(net_load_kw, 0.95), quantile_cont(net_load_kw, 0.99),
        max(net_load_kw), count(net_load_kw) FROM panel
 """
+
+FEEDER_COINCIDENT_PEAK_SQL = "WITH " + PANEL_CTE + """,
+ph AS (SELECT feeder_id, date, ts, sum(net_load_kw) AS s FROM panel GROUP BY ALL HAVING sum(net_load_kw) IS NOT NULL),
+fd AS (SELECT feeder_id, date, max(s) AS coincident_peak_kw,
+              CAST(hour(arg_min(ts, (-s, ts))) AS INTEGER) AS peak_hour FROM ph GROUP BY ALL),
+bd AS (SELECT feeder_id, date, sum(p) AS sum_bus_peaks_kw, count(p) AS n_buses
+       FROM (SELECT feeder_id, bus_name, date, max(net_load_kw) AS p FROM panel GROUP BY ALL) GROUP BY ALL)
+SELECT fd.feeder_id, fd.date, coincident_peak_kw, peak_hour, sum_bus_peaks_kw, n_buses,
+       CASE WHEN coincident_peak_kw > 0 THEN sum_bus_peaks_kw / coincident_peak_kw END AS diversity_factor
+FROM fd LEFT JOIN bd USING (feeder_id, date)
+"""
+
+BUS_LOAD_FACTOR_SQL = "WITH " + PANEL_CTE + """,
+r AS (SELECT *, max(net_load_kw) OVER (PARTITION BY feeder_id, bus_name) AS pk FROM panel WHERE net_load_kw IS NOT NULL)
+SELECT feeder_id, bus_name, avg(net_load_kw) AS mean_kw, max(net_load_kw) AS peak_kw,
+       CASE WHEN max(net_load_kw) > 0 THEN avg(net_load_kw) / max(net_load_kw) END AS load_factor,
+       count(*) FILTER (WHERE pk > 0 AND net_load_kw >= 0.8 * pk) AS hours_near_peak, count(*) AS n_hours
+FROM r GROUP BY ALL
+"""
