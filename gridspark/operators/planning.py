@@ -480,3 +480,25 @@ def load_factor(panel: DataFrame, near_peak: float = 0.8) -> DataFrame:
         *BUS, "mean_kw", "peak_kw", F.when(F.col("peak_kw") > 0, F.col("mean_kw") / F.col("peak_kw")).alias("load_factor"),
         "hours_near_peak", "n_hours",
     )
+
+
+def peak_contributors(panel: DataFrame) -> DataFrame:
+    """Per feeder and day, every bus's load at the coincident peak hour (the first hour with the
+    largest summed load) with its share of that peak and its rank. The peak hours (one row per
+    feeder-day) select the panel rows by an equi-join on (feeder, hour); the ranking window
+    holds one feeder-hour's buses."""
+    net = F.col("net_load_kw")
+    per_hour = panel.groupBy("feeder_id", "date", "ts").agg(F.sum(net).alias("_sum")).where(F.col("_sum").isNotNull())
+    peaks = per_hour.groupBy("feeder_id", "date").agg(
+        F.max("_sum").alias("coincident_peak_kw"), F.min_by("ts", F.struct(-F.col("_sum"), F.col("ts"))).alias("ts")
+    )
+    at_peak = panel.where(net.isNotNull()).select("feeder_id", "ts", "bus_name", net.alias("load_kw")).join(
+        peaks, ["feeder_id", "ts"]
+    )
+    w = Window.partitionBy("feeder_id", "date").orderBy(F.desc("load_kw"), F.asc("bus_name"))
+    peak = F.col("coincident_peak_kw")
+    return at_peak.select(
+        "feeder_id", "date", F.col("ts").alias("peak_ts"), "bus_name", "load_kw", "coincident_peak_kw",
+        F.when(peak != 0, 100.0 * F.col("load_kw") / peak).alias("share_pct"),
+        F.row_number().over(w).cast("int").alias("rank"),
+    )

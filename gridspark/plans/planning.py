@@ -140,6 +140,11 @@ def bus_load_factor(spark: SparkSession, root: str) -> DataFrame:
     return pl.load_factor(load_panel(spark, root))
 
 
+def feeder_peak_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """Per feeder and day: each bus's load and share at the feeder's coincident peak hour."""
+    return pl.peak_contributors(load_panel(spark, root))
+
+
 # Reference SQL (DuckDB) of the planning reports, on top of the panel's reference SQL.
 _STATS = PANEL_CTE + """,
 agg AS (
@@ -379,3 +384,13 @@ SELECT feeder_id, bus_name, avg(net_load_kw) AS mean_kw, max(net_load_kw) AS pea
        count(*) FILTER (WHERE pk > 0 AND net_load_kw >= 0.8 * pk) AS hours_near_peak, count(*) AS n_hours
 FROM r GROUP BY ALL
 """
+
+FEEDER_PEAK_CONTRIBUTORS_SQL = "WITH " + PANEL_CTE + """,
+ph AS (SELECT feeder_id, date, ts, sum(net_load_kw) AS s FROM panel GROUP BY ALL HAVING sum(net_load_kw) IS NOT NULL),
+pk AS (SELECT feeder_id, date, max(s) AS coincident_peak_kw, arg_min(ts, (-s, ts)) AS ts FROM ph GROUP BY ALL)
+SELECT p.feeder_id, pk.date, p.ts AS peak_ts, p.bus_name, p.net_load_kw AS load_kw, pk.coincident_peak_kw,
+       CASE WHEN pk.coincident_peak_kw <> 0 THEN 100 * p.net_load_kw / pk.coincident_peak_kw END AS share_pct,
+       CAST(row_number() OVER (PARTITION BY p.feeder_id, pk.date ORDER BY p.net_load_kw DESC, p.bus_name) AS INTEGER) AS rank
+FROM panel p JOIN pk ON p.feeder_id = pk.feeder_id AND p.ts = pk.ts
+WHERE p.net_load_kw IS NOT NULL
+"""

@@ -38,3 +38,16 @@ def test_load_factor_and_hours_near_peak(spark):
     assert got["a"].hours_near_peak == 3
     assert got["a"].n_hours == 4
     assert got["z"].load_factor is None and got["z"].hours_near_peak == 0
+
+
+def test_peak_contributors_at_the_first_peak_hour(spark):
+    rows = [
+        row("a", 10, 5.0), row("a", 18, 1.0),
+        row("b", 10, 1.0), row("b", 18, 5.0),
+        row("c", 10, None), row("c", 18, 2.0),
+    ]
+    got = pl.peak_contributors(spark.createDataFrame(rows, SCHEMA)).orderBy("rank").collect()
+    # Sums: 10 -> 6 (c is null), 18 -> 8; the peak is at 18.
+    assert [(r.bus_name, r.rank) for r in got] == [("b", 1), ("c", 2), ("a", 3)]
+    assert all(r.peak_ts == dt.datetime(2024, 7, 1, 18) for r in got)
+    assert sum(r.share_pct for r in got) == pytest.approx(100.0)
