@@ -12,7 +12,7 @@ between passes; only the count of still-open targets reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.session import cut_lineage
@@ -85,3 +85,15 @@ def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...], mat
     hi_v = picked.select(*groups, F.col("r").alias("_b"), F.col("v").alias("_vb"))
     j = per_q.join(lo_v, [*groups, "_a"]).join(hi_v, [*groups, "_b"])
     return j.select(*groups, "q", (F.col("_va") + (F.col("_h") - F.col("_a")) * (F.col("_vb") - F.col("_va"))).alias("value"))
+
+
+def sorted_quantile(values: Column, q: float) -> Column:
+    """Linearly interpolated q-quantile of an ascending array without nulls (null when empty).
+
+    For groups bounded by construction (one bus over the span), `array_sort(collect_list(v))`
+    plus this expression gives the same value as `percentile` with a cheaper aggregate."""
+    n = F.size(values)
+    h = F.lit(q) * (n - 1)
+    lo, hi = F.floor(h).cast("int"), F.ceil(h).cast("int")
+    a, b = F.element_at(values, lo + 1), F.element_at(values, hi + 1)
+    return F.when(n > 0, a + (h - lo) * (b - a))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.config import PlanningParams
-from gridspark.functions.quantiles import exact_quantiles
+from gridspark.functions.quantiles import exact_quantiles, sorted_quantile
 from gridspark.functions.timeutil import ts_lit
 from gridspark.session import cut_lineage
 
@@ -46,15 +46,16 @@ def tier(col: Column, p: PlanningParams = PlanningParams()) -> Column:
 
 
 def bus_aggregates(panel: DataFrame, p: PlanningParams = PlanningParams()) -> DataFrame:
-    """All per-bus aggregates of the planning reports in one pass over the panel."""
+    """All per-bus aggregates of the planning reports in one pass over the panel. Percentiles
+    read each bus's sorted values (a bus holds at most the span's hours)."""
     net, th, heat = F.col("net_load_kw"), F.col("thermal_pct"), F.col("is_heatdome") == 1
     agg = panel.groupBy(*BUS).agg(
         F.avg(net).alias("net_mean"),
-        F.percentile(net, [0.95, 0.99]).alias("_netp"),
+        F.array_sort(F.collect_list(net)).alias("_netv"),
         F.max(net).alias("net_max"),
         F.stddev_samp(net).alias("net_std"),
         F.avg(th).alias("thermal_mean"),
-        F.percentile(th, [0.95, 0.99]).alias("_thp"),
+        F.array_sort(F.collect_list(th)).alias("_thv"),
         F.max(th).alias("thermal_max"),
         F.avg("temp_f").alias("temp_mean"),
         F.max("temp_f").alias("temp_max"),
@@ -66,12 +67,12 @@ def bus_aggregates(panel: DataFrame, p: PlanningParams = PlanningParams()) -> Da
     )
     return agg.withColumns(
         {
-            "net_p95": F.col("_netp")[0],
-            "net_p99": F.col("_netp")[1],
-            "thermal_p95": F.col("_thp")[0],
-            "thermal_p99": F.col("_thp")[1],
+            "net_p95": sorted_quantile(F.col("_netv"), 0.95),
+            "net_p99": sorted_quantile(F.col("_netv"), 0.99),
+            "thermal_p95": sorted_quantile(F.col("_thv"), 0.95),
+            "thermal_p99": sorted_quantile(F.col("_thv"), 0.99),
         }
-    ).drop("_netp", "_thp")
+    ).drop("_netv", "_thv")
 
 
 STAT_COLUMNS = [
