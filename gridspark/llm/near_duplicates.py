@@ -126,12 +126,12 @@ def _sets(width: int):
     return run
 
 
-def possible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets with these bitmaps and sizes can be similar: a bit that only one of them has
-    stands for at least one shingle that the other lacks."""
+def most_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Upper bound of the similarity, in percent, of sets with these bitmaps and sizes: a bit that only
+    one of them has stands for at least one shingle that the other lacks."""
     both = np.bitwise_count(a & b).sum(-1, dtype=np.int64)
     most = np.minimum(n_a - np.bitwise_count(a).sum(-1, dtype=np.int64), n_b - np.bitwise_count(b).sum(-1, dtype=np.int64)) + both
-    return 100 * most >= percent * (n_a + n_b - most)
+    return 100 * most / (n_a + n_b - most)
 
 
 def _words64(column) -> np.ndarray:
@@ -142,7 +142,7 @@ def _verify(percent: int):
     def run(batches):
         for batch in batches:
             n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            linked = possible(_words64(batch.column("bits_a")), _words64(batch.column("bits_b")), n_a, n_b, percent)
+            linked = most_similar(_words64(batch.column("bits_a")), _words64(batch.column("bits_b")), n_a, n_b) >= percent
             for i in np.flatnonzero(linked):
                 a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("shingles_a", "shingles_b"))
                 both = len(np.intersect1d(a, b, assume_unique=True))
@@ -151,8 +151,9 @@ def _verify(percent: int):
     return run
 
 
-def _still_apart(percent: int):
-    """Pairs of different groups in one tile that the bitmaps leave possible."""
+def _still_apart(percent: int, every: bool):
+    """Pairs of different groups in one tile that the bitmaps leave possible: every one, or each
+    member's most promising one."""
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
         key, ids, group, n = (rows.column(c).to_numpy() for c in ("key", "id", "group", "size"))
@@ -162,9 +163,10 @@ def _still_apart(percent: int):
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             others = start + np.flatnonzero(right[start:end])
             for i in start + np.flatnonzero(left[start:end]):
-                j = others[(group[others] != group[i]) & (ids[others] > ids[i])]
-                j = j[possible(bits[i], bits[j], n[i], n[j], percent)]
-                found.append(np.stack([np.full(len(j), ids[i]), ids[j]]))
+                j = others[group[others] != group[i]]
+                bound = most_similar(bits[i], bits[j], n[i], n[j])
+                j = j[(bound >= percent) & (every | (np.arange(len(j)) == bound.argmax()))] if len(j) else j
+                found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
         a, b = np.unique(np.concatenate(found, 1), axis=1)
         return pa.table({"a": a, "b": b})
     return run
@@ -195,20 +197,27 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
         return materialise(pairs.mapInArrow(_verify(percent), "a long, b long"))
 
     linked = links(shared.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct())
+    every = False
+    while True:
+        groups = components(linked).withColumnsRenamed({"id": "set_id", "component_id": "group"})
+        grouped = shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+        open_tiles = (
+            grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                       F.sum(F.xxhash64("set_id") % (1 << 40)).alias("members"))
+            .where("n > 2 AND low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))  # equal tiles once
+        )
+        apart = materialise(
+            grouped.join(open_tiles.select("key", "n"), "key")
+            .join(sets.select("set_id", F.col("n").alias("size"), "bits").dropDuplicates(["set_id"]), "set_id")
+            .withColumnRenamed("set_id", "id"))
+        tiles = block_tiles(apart, "key", BLOCK, max(1, apart.count() // BLOCK))
+        found = links(tiles.groupBy("large", "part", "i", "j").applyInArrow(_still_apart(percent, every), "a long, b long").distinct())
+        # Promising pairs join most groups, a few pairs for each member; when they find nothing more, all that is left is compared.
+        done, every = every, found.isEmpty()
+        linked = linked.union(found)
+        if done:
+            break
     groups = components(linked).withColumnsRenamed({"id": "set_id", "component_id": "group"})
-    grouped = shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    open_tiles = (
-        grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                                   F.sum(F.xxhash64("set_id") % (1 << 40)).alias("members"))
-        .where("n > 2 AND low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))  # equal tiles once
-    )
-    apart = materialise(
-        grouped.join(open_tiles.select("key", "n"), "key")
-        .join(sets.select("set_id", F.col("n").alias("size"), "bits").dropDuplicates(["set_id"]), "set_id")
-        .withColumnRenamed("set_id", "id"))
-    tiles = block_tiles(apart, "key", BLOCK, max(1, apart.count() // BLOCK))
-    pairs = tiles.groupBy("large", "part", "i", "j").applyInArrow(_still_apart(percent), "a long, b long").distinct()
-    groups = components(linked.union(links(pairs))).withColumnsRenamed({"id": "set_id", "component_id": "group"})
     named = owners.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     first = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     found = named.join(first, "group").select("set_id", "component_id")
