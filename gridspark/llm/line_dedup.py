@@ -173,7 +173,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     lines = texts.mapInArrow(_long_lines(min_chars), schema).observe(seen, F.count("*").alias("n"))
     repeated = materialise(
         lines.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("doc_id").alias("owner")).where(F.col("n") >= min_docs))
-    total = seen.get["n"]
+    total = 0 if texts.isEmpty() else seen.get["n"]
     # Lines above this count are at most HOT_SHARE, whatever the input: they go along with every task.
     frequent = F.col("n") > total // HOT_SHARE + min_docs
     top = [np.array(x, np.int64) for x in zip(*repeated.where(frequent).collect(), strict=True)] or [np.empty(0, np.int64)] * 4

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.common import shared_path
 
-CANDIDATE = re.compile(r"(?<![\w+/=.@-])[\w+/-]{16,}={0,2}(?![\w@])", re.ASCII)
+CANDIDATE = re.compile(r"(?<![\w+/.@-])[\w+/-]{16,}={0,2}(?![\w@])", re.ASCII)
 NEIGHBOUR = re.compile(r"[A-Za-z]{2,}")
 CONTEXT = 40  # characters on each side that neighbouring words come from
 DICTIONARY_WORDS = 20_000
@@ -52,8 +52,6 @@ def _candidates(batches):
         for doc, text, path in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
             for m in CANDIDATE.finditer(text or ""):
                 start = m.start()
-                if "=" in (name := m.group().rstrip("=")):
-                    start += name.rindex("=") + 1
                 if re.search(r"\d", m.group()):
                     out.append((doc, start, m.end(), text[start:m.end()], text[max(0, start - CONTEXT):start], text[m.end():m.end() + CONTEXT], path))
         columns = list(zip(*out, strict=True)) or [()] * 7
