@@ -70,12 +70,15 @@ def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...], mat
                 F.coalesce("_cnt", "cnt").alias("cnt"),
             )
         )
-    inside = data.join(targets, groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    # One value fills the interval: it is the answer, however many rows share it.
+    tied = targets.where("lo = hi").select(*key, F.col("lo").alias("v"))
+    inside = data.join(targets.where("lo < hi"), groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
     w = Window.partitionBy(*key).orderBy("v")
     picked = (
         inside.withColumn("k", F.col("below") + F.row_number().over(w) - 1)
         .where(F.col("k") == F.col("r"))
         .select(*key, "v")
+        .union(tied)
     )
     per_q = stats.select(*groups, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     per_q = per_q.withColumns({"_h": F.col("q") * (F.col("n") - 1)}).withColumns(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def floor_hour(ts: Column) -> Column:
-    """Floor a timestamp to its hour, keeping it zone-less."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """Floor a timestamp to its hour, keeping it zone-less: no clock change of the session's zone moves it."""
+    t = ts.cast("timestamp_ntz")
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.date_part(F.lit("SECOND"), t))
 
 
 def ts_lit(value: dt.datetime) -> Column:

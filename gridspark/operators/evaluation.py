@@ -110,7 +110,7 @@ def plausibility_penalties(fc: DataFrame, overload_factor: float = 3.0, spike_sd
 def violation_rate(fc: DataFrame) -> DataFrame:
     q = quantile_rows(fc).where((F.col("target") == "thermal_pct") & F.col("p50").isNotNull())
     return q.agg(
-        (100.0 * F.count_if(F.col("p50") < 0) / F.count("*")).alias("violation_pct"), F.count("*").alias("n")
+        F.try_divide(100.0 * F.count_if(F.col("p50") < 0), F.count("*")).alias("violation_pct"), F.count("*").alias("n")
     )
 
 
@@ -195,7 +195,7 @@ def persistence_forecast(hourly: DataFrame, start: dt.datetime, end: dt.datetime
     t = F.col("hour_ts")
     secs = (F.unix_micros(t.cast("timestamp")) / 1_000_000).cast("long")
     w = Window.partitionBy("feeder_id", "bus_name").orderBy(secs).rangeBetween(-lag_hours * 3600, -lag_hours * 3600)
-    df = hourly.where((t >= ts_lit(start)) & (t <= ts_lit(end))).withColumn("prediction", F.max("load_kw").over(w))
+    df = hourly.withColumn("prediction", F.max("load_kw").over(w)).where((t >= ts_lit(start)) & (t <= ts_lit(end)))
     return df.where(F.col("prediction").isNotNull()).select(
         "feeder_id",
         "bus_name",

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from gridspark.config import Span
 from gridspark.operators import timeseries as ts_ops
+from gridspark.session import run_folder
 from gridspark.sources import demand, meters, tables, weather
 
 
 def ingest_meter_readings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Current valid readings, one per meter and interval; with out_dir, also write the cleaned
+    """Current valid readings, one per meter and interval. Writes the cleaned
     table, the quarantined rows with their reason and the run counts."""
     run = meters.ingest_meter_readings(tables.meter_readings(spark, root), tables.feeders(spark, root))
     cleaned = run.cleaned.select(*meters.CLEAN_COLUMNS, "is_corrected")
-    if out_dir:
-        cleaned.write.mode("overwrite").partitionBy("feeder_id").parquet(os.path.join(out_dir, "cleaned"))
-        run.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        run.counts.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "counts"))
-        return spark.read.parquet(os.path.join(out_dir, "cleaned")).select(*meters.CLEAN_COLUMNS, "is_corrected")
-    return cleaned
+    out_dir = out_dir or run_folder(spark, "ingest_meter_readings")
+    cleaned.write.mode("overwrite").partitionBy("feeder_id").parquet(os.path.join(out_dir, "cleaned"))
+    run.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    run.counts.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "counts"))
+    return spark.read.schema(cleaned.schema).parquet(os.path.join(out_dir, "cleaned")).select(*meters.CLEAN_COLUMNS, "is_corrected")
 
 
 def hourly_bus_load(spark: SparkSession, root: str) -> DataFrame:
@@ -52,13 +52,13 @@ def resample_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_weather(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly temperature and irradiance per site; with out_dir, also write it and the quarantine."""
+    """Hourly temperature and irradiance per site; writes it and the quarantine to out_dir,
+    or to a folder of this run."""
     run = weather.ingest_weather(tables.weather_obs(spark, root), tables.sites(spark, root))
-    if out_dir:
-        run.hourly.write.mode("overwrite").parquet(os.path.join(out_dir, "hourly_weather"))
-        run.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "weather_quarantine"))
-        return spark.read.parquet(os.path.join(out_dir, "hourly_weather"))
-    return run.hourly
+    out_dir = out_dir or run_folder(spark, "ingest_weather")
+    run.hourly.write.mode("overwrite").parquet(os.path.join(out_dir, "hourly_weather"))
+    run.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "weather_quarantine"))
+    return spark.read.parquet(os.path.join(out_dir, "hourly_weather"))
 
 
 def weather_gap_fill(spark: SparkSession, root: str, span: Span = Span()) -> DataFrame:
@@ -84,13 +84,13 @@ def read_system_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_system_demand(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One system-demand value per region and hour; with out_dir, also write it and the counts."""
+    """One system-demand value per region and hour; writes it and the counts to out_dir,
+    or to a folder of this run."""
     run = demand.ingest_system_demand(tables.demand_pages(spark, root))
-    if out_dir:
-        run.hourly.write.mode("overwrite").parquet(os.path.join(out_dir, "hourly_demand"))
-        run.counts.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "demand_counts"))
-        return spark.read.parquet(os.path.join(out_dir, "hourly_demand"))
-    return run.hourly
+    out_dir = out_dir or run_folder(spark, "ingest_system_demand")
+    run.hourly.write.mode("overwrite").parquet(os.path.join(out_dir, "hourly_demand"))
+    run.counts.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "demand_counts"))
+    return spark.read.parquet(os.path.join(out_dir, "hourly_demand"))
 
 
 def interpolate_system_demand(spark: SparkSession, root: str, span: Span = Span()) -> DataFrame:

@@ -169,19 +169,23 @@ def feature_importance(spark: SparkSession, root: str, target: str = "net_load_k
     )
 
 
+# The heat interval of scored scenarios lies in the test split, which no model has seen.
+TEST_HEAT = ScenarioParams(heat_start=SplitParams().test_start, heat_end=Span().end)
+
+
 def _scenario_rows(rows_panel: DataFrame, p: ScenarioParams) -> DataFrame:
-    """Baseline, heat and EV-growth sample rows over origins of the heat interval."""
+    """Baseline, heat and EV-growth sample rows over the origins of the test split."""
     heat = sc.apply_heat(rows_panel, p.heat_start, p.heat_end, p)
     evg = sc.apply_ev_growth(rows_panel.withColumn("is_evening", F.col("is_duck_curve_window")), p).drop("is_evening")
     out = None
     for name, df in (("baseline", rows_panel), ("heat", heat), ("ev", evg)):
         s = fx.samples(fx.hourly_features(df), POINT_TARGETS).withColumn("scenario", F.lit(name))
-        s = s.where((F.col("origin") >= F.lit(p.heat_start)) & (F.col("origin") <= F.lit(p.heat_end)))
+        s = s.where(F.col("origin_split") == "test")
         out = s if out is None else out.unionByName(s)
     return out
 
 
-def score_scenarios(spark: SparkSession, root: str, p: ScenarioParams = ScenarioParams()) -> DataFrame:
+def score_scenarios(spark: SparkSession, root: str, p: ScenarioParams = TEST_HEAT) -> DataFrame:
     """Forecasts of baseline and perturbed inputs by the same model and scaler, with MAE against
     the unchanged actuals per scenario and target."""
     panel, _, fitted = _fitted(spark, root)
@@ -195,7 +199,7 @@ def score_scenarios(spark: SparkSession, root: str, p: ScenarioParams = Scenario
 
 
 def stress_test_run(spark: SparkSession, root: str, out_dir: str | None = None,
-                    p: ScenarioParams = ScenarioParams()) -> DataFrame:
+                    p: ScenarioParams = TEST_HEAT) -> DataFrame:
     """Score baseline, heat and EV inputs, then build profiles, per-bus summaries and alerts;
     with out_dir, write them as CSV with headers. Returns the per-bus summary."""
     panel, _, fitted = _fitted(spark, root)

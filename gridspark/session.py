@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,7 +38,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "grids
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key in ("spark.ui.enabled", "spark.ui.showConsoleProgress"):
+        if not key.startswith("spark.sql."):  # fixed when the context starts
             continue
         spark.conf.set(key, value)
     return spark
@@ -62,6 +64,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for this run under the shared checkpoint folder of the session."""
+    base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame into the shared checkpoint folder, cutting its lineage.
 

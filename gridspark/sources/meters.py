@@ -85,6 +85,7 @@ def ingest_meter_readings(readings: DataFrame, feeders: DataFrame) -> MeterInges
         F.count("*").alias("rows_read"),
         F.count_distinct("reading_id").alias("distinct_readings"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_quarantined"),
+        F.count_distinct(F.when(F.col("reason").isNull(), F.struct("meter_id", "meter_ts"))).alias("rows_kept"),
         F.count_if(F.col("quality") == "COR").alias("rows_corrected"),
     ).withColumn("rows_repeated", F.col("rows_read") - F.col("distinct_readings"))
     return MeterIngest(cleaned, quarantine, counts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 COPY_KEYS = {
     "circuit_text": ["feeder_id", "file_name", "line_no"],
     "load_shapes": ["profile", "hour"],
-    "forecasts": ["run_id", "scenario", "feeder_id", "bus_name", "origin", "step", "target"],
+    "forecasts": ["run_id", "scenario", "feeder_id", "bus_name", "origin", "step", "target", "model", "split"],
 }
 
 

@@ -94,21 +94,19 @@ def fold_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     )
 
 
-DEFAULT_LATENESS = "35 days"
-
-
 def _milliseconds(interval: str) -> int:
     number, unit = interval.split()
     scale = {"day": 86_400_000, "hour": 3_600_000, "minute": 60_000, "second": 1_000}[unit.rstrip("s")]
     return int(float(number) * scale)
 
 
-def hourly_load_updates(readings: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+def hourly_load_updates(readings: DataFrame, lateness: str | None = None) -> DataFrame:
     """Streaming (or batch) DataFrame of bus-hour updates: the current mean after each change.
 
     On a stream, `lateness` ("<n> days|hours|minutes|seconds") sets the event-time watermark
     on the reading's hour; rows older than the watermark are dropped and expired hours leave
-    the state store. None keeps every hour's state for the life of the query."""
+    the state store. None, the default, counts readings however late they are and keeps every
+    hour's state for the life of the query."""
     prepared = prepare(readings)
     if lateness is None or not readings.isStreaming:
         fold, timeout = fold_hour, GroupStateTimeout.NoTimeout

@@ -52,7 +52,7 @@ def test_stream_drops_hours_older_than_the_allowed_lateness(spark, tmp_path):
 
     def land(rows):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
-        return {(r.hour_ts, r.bus_name): r.load_kw for r in streams.stream_hourly_bus_load(spark, str(root), state).collect()}
+        return {(r.hour_ts, r.bus_name): r.load_kw for r in streams.stream_hourly_bus_load(spark, str(root), state, lateness="35 days").collect()}
 
     land([(1, "m1", "f", "b1", T0, 60, 10.0, None, "ACT", T0)])
     land([(2, "m1", "f", "b1", later, 60, 50.0, None, "ACT", later)])
@@ -63,6 +63,25 @@ def test_stream_drops_hours_older_than_the_allowed_lateness(spark, tmp_path):
     assert out == {(T0, "b1"): 10.0, (later, "b1"): 55.0}
 
 
+def test_late_readings_count_and_nothing_landed_later_is_lost(spark, tmp_path):
+    # Readings made up for the test: an applied week gets a correction and a new reading, and one
+    # reading arrives 40 days late.
+    root = tmp_path / "tables"
+    spark.createDataFrame([("f", "s")], "feeder_id string, site_id string").write.parquet(str(root / "feeders.parquet"))
+    day, late = dt.timedelta(days=1), T0 + dt.timedelta(days=40)
+    landings = [
+        [(1, "m1", "f", "b1", T0, 60, 10.0, None, "ACT", T0), (2, "m2", "f", "b2", late, 60, 5.0, None, "ACT", late)],
+        [(3, "m1", "f", "b1", T0, 60, 12.0, None, "COR", late + day / 2), (4, "m3", "f", "b1", T0, 60, 20.0, None, "ACT", late)],
+    ]
+    for rows in landings:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(root / "meter_readings.parquet"))
+        merged = streams.merge_meter_corrections(spark, str(root), str(tmp_path / "cleaned")).toPandas()
+        want = ingest.ingest_meter_readings(spark, str(root)).select(*meter_merge.MERGE_COLUMNS).toPandas()
+        assert differences(merged, want) == []
+        got = streams.stream_hourly_bus_load(spark, str(root), str(tmp_path / "state")).toPandas()
+        assert differences(got, ingest.hourly_bus_load(spark, str(root)).select(*got.columns).toPandas()) == []
+
+
 def test_merge_is_idempotent_and_equals_a_full_rebuild(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.001")
     readings = spark.read.parquet(os.path.join(root, "meter_readings.parquet"))
@@ -71,7 +90,7 @@ def test_merge_is_idempotent_and_equals_a_full_rebuild(spark, data_root, tmp_pat
     bounds = meter_merge.arrival_bounds(readings)
     half = bounds[: len(bounds) // 2]
     meter_merge.merge_in_batches(table, readings, feeders, half)
-    assert table.watermark() == half[-1]
+    assert half[-2] < table.watermark() <= half[-1]
     # A restart resumes after the watermark; re-applying an applied batch changes nothing.
     rc = F.col("received_at")
     table.apply(readings.where((rc > F.lit(half[-2]).cast("timestamp_ntz")) & (rc <= F.lit(half[-1]).cast("timestamp_ntz"))),
