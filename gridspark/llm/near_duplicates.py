@@ -84,27 +84,34 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix64(np.add.reduce(mix64(shingles, 1), keepdims=True), len(shingles)).view(np.int64)[0])
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(BITMAP_BITS, bool)
+    bits[shingles % np.uint64(BITMAP_BITS)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _texts(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
 
 
 def _signatures(width: int, percent: int):
-    """Size, set hash and range keys of every document; a task gives the keys of equal sets once."""
+    """Size, set hash, range keys and bitmap of every document; a task gives the last two of equal sets once."""
     def run(batches):
         words, seen = WordHashes(), set()
         for batch in batches:
-            n, sets, keys = [], [], []
+            n, sets, keys, bits = [], [], [], []
             for text in _texts(batch.column(1)):
                 shingles = words.shingles(text, width)
                 n.append(len(shingles))
                 sets.append(_set_id(shingles) if n[-1] else None)
                 new = n[-1] and sets[-1] not in seen
                 keys.append(range_keys(shingles, percent).view(np.int64) if new else np.zeros(0, np.int64))
+                bits.append(bitmap(shingles) if new else None)
                 seen.add(sets[-1])
             ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             keys = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), keys],
-                                             ["doc_id", "n_shingles", "set_id", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), keys, pa.array(bits, pa.binary())],
+                                             ["doc_id", "n_shingles", "set_id", "keys", "bits"])
     return run
 
 
@@ -116,9 +123,7 @@ def _sets(width: int):
             for text, wanted in zip(_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 shingles = words.shingles(text, width)
                 if len(shingles) and _set_id(shingles) == wanted:
-                    bits = np.zeros(BITMAP_BITS, bool)
-                    bits[shingles % np.uint64(BITMAP_BITS)] = True
-                    out.append((wanted, len(shingles), np.packbits(bits).tobytes(), shingles.tobytes()))
+                    out.append((wanted, len(shingles), bitmap(shingles), shingles.tobytes()))
             columns = list(zip(*out, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
@@ -138,6 +143,15 @@ def _words64(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
+def _possible(percent: int):
+    def run(batches):
+        for batch in batches:
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            kept = most_similar(_words64(batch.column("bits_a")), _words64(batch.column("bits_b")), n_a, n_b) >= percent
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+    return run
+
+
 def _verify(percent: int):
     def run(batches):
         for batch in batches:
@@ -172,6 +186,25 @@ def _still_apart(percent: int, every: bool):
     return run
 
 
+def _has_partner(percent: int):
+    """Members that the bitmaps leave a possible partner in the tile, of those not known to have one."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        key, ids, n = (rows.column(c).to_numpy() for c in ("key", "id", "size"))
+        left, right, asks = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("as_left", "as_right", "asks"))
+        bits, found = _words64(rows.column("bits")), set()
+        cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(ids)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            others = start + np.flatnonzero(right[start:end])
+            for i in start + np.flatnonzero(left[start:end] & asks[start:end]):
+                if ids[i] not in found:
+                    j = others[ids[others] != ids[i]]
+                    if (most_similar(bits[i], bits[j], n[i], n[j]) >= percent).any():
+                        found.add(ids[i])
+        return pa.table({"set_id": pa.array(list(found), pa.int64())})
+    return run
+
+
 def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The group of every document: doc_id, n_shingles and component_id, the smallest doc_id that is
     reachable over pairs whose shingle sets have a Jaccard similarity of at least `percent`.
@@ -181,22 +214,42 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     told apart by 64-bit hashes. Columns other than doc_id and text are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialise(docs.mapInArrow(_signatures(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"))
+    signed = materialise(docs.mapInArrow(_signatures(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, bits binary"))
     keyed = signed.select("set_id", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
     shared = materialise(
         keyed.select("key", "set_id", F.min("set_id").over(same).alias("first"), F.max("set_id").over(same).alias("last"))
         .where("first <> last").select("key", "set_id", "first").distinct())
     owners = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = owners.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-    sets = materialise(docs.join(wanted, "doc_id").select("text", "set_id").mapInArrow(_sets(width), "set_id long, n long, bits binary, shingles binary"))
+    marks = materialise(
+        signed.where("bits IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi")
+        .select("set_id", "doc_id", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["set_id"]))
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "bits", "shingles"))), side)
-        return materialise(pairs.mapInArrow(_verify(percent), "a long, b long"))
+            pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return pairs
+
+    # The bitmaps tell which sets can have a partner at all; only those are built in full.
+    first = shared.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
+    first = materialise(beside(first, marks, "n", "bits").mapInArrow(_possible(percent), "a long, b long"))
+    likely = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    asking = shared.join(likely.withColumn("known", F.lit(True)), "set_id", "left").withColumn("asks", F.col("known").isNull())
+    sizes = asking.groupBy("key").agg(F.count("*").alias("n"), F.max("asks").alias("open")).where("n > 2 AND open").select("key", "n")
+    asking = materialise(
+        asking.join(sizes, "key").select("key", "set_id", "n", "asks")
+        .join(marks.select("set_id", F.col("n").alias("size"), "bits"), "set_id").withColumnRenamed("set_id", "id"))
+    tiles = block_tiles(asking, "key", BLOCK, max(1, asking.count() // BLOCK))
+    likely = materialise(likely.union(tiles.groupBy("large", "part", "i", "j").applyInArrow(_has_partner(percent), "set_id long")).distinct())
+    shared = materialise(shared.join(likely, "set_id", "left_semi"))
+    wanted = marks.join(likely, "set_id", "left_semi").select("doc_id", "set_id")
+    sets = materialise(docs.join(wanted, "doc_id").select("text", "set_id").mapInArrow(_sets(width), "set_id long, n long, bits binary, shingles binary")
+                       .dropDuplicates(["set_id"]))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return materialise(beside(pairs, sets, "n", "bits", "shingles").mapInArrow(_verify(percent), "a long, b long"))
 
-    linked = links(shared.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct())
+    linked = links(first)
     every = False
     while True:
         groups = components(linked).withColumnsRenamed({"id": "set_id", "component_id": "group"})
@@ -204,11 +257,11 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
         open_tiles = (
             grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
                                        F.sum(F.xxhash64("set_id") % (1 << 40)).alias("members"))
-            .where("n > 2 AND low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))  # equal tiles once
+            .where("low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))  # equal tiles once
         )
         apart = materialise(
             grouped.join(open_tiles.select("key", "n"), "key")
-            .join(sets.select("set_id", F.col("n").alias("size"), "bits").dropDuplicates(["set_id"]), "set_id")
+            .join(sets.select("set_id", F.col("n").alias("size"), "bits"), "set_id")
             .withColumnRenamed("set_id", "id"))
         tiles = block_tiles(apart, "key", BLOCK, max(1, apart.count() // BLOCK))
         found = links(tiles.groupBy("large", "part", "i", "j").applyInArrow(_still_apart(percent, every), "a long, b long").distinct())
