@@ -115,7 +115,11 @@ def _flag(c: str) -> Column:
 def estimate_bus_load(nodes: DataFrame, feeders: DataFrame, factors: DataFrame, metered: DataFrame | None,
                       span_hours: Column) -> DataFrame:
     """Every bus times every hour: estimated base load, solar, EV and storage; a metered value
-    (hourly mean kW) wins for net load where present."""
+    (hourly mean kW) wins for net load where present. Metered buses missing from the network have
+    no estimated parts."""
+    if metered is not None:
+        flags = ["is_solar_bus", "is_ev_bus", "is_storage_bus", "is_substation", "is_reg_secondary"]
+        nodes = nodes.join(metered.select("feeder_id", "bus_name").distinct(), ["feeder_id", "bus_name"], "full").fillna(0, flags)
     fd = feeders.select("feeder_id", "site_id")
     buses = nodes.join(fd, "feeder_id", "left").select(
         "feeder_id", "site_id", "bus_name", "load_kw", "is_solar_bus", "is_ev_bus", "is_storage_bus",

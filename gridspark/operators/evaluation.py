@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import add_hours, ts_lit
+from gridspark.operators.planning import tier
 from gridspark.session import cut_lineage
 
 QUANTILES = (0.1, 0.5, 0.9)
@@ -238,3 +239,28 @@ def feeder_peak_error(fc: DataFrame, target: str = "net_load_kw") -> DataFrame:
         (F.col("predicted_peak_step") - F.col("actual_peak_step")).alias("peak_step_shift"),
         "n_steps", "n_buses",
     )
+
+
+def day_ahead_risk(fc: DataFrame) -> DataFrame:
+    """Risk tiers of each bus's next day: sure by the low quantile, likely by the middle, possible by the high one.
+
+    Crossed quantiles are put in order first; `missed` marks days whose actual peak reached a
+    higher tier than the high quantile's."""
+    names = ("p10", "p50", "p90")
+    whole = [F.col(c).isNotNull() & ~F.isnan(c) for c in names]
+    rows = fc.where((F.col("model") == "quantile") & (F.col("target") == "thermal_pct")).where(whole[0] & whole[1] & whole[2])
+    band = F.array_sort(F.array(*names))
+    rows = rows.withColumns({f"_{c}": band[i] for i, c in enumerate(names)})
+    keys = ["run_id", "scenario", "feeder_id", "bus_name", "origin"]
+    days = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_steps"),
+        *[F.max(f"_{c}").alias(f"max_{c}") for c in names],
+        F.max(F.when(~F.isnan("actual"), F.col("actual"))).alias("max_actual"),
+        F.min_by("step", F.struct(-F.col("_p50"), "step")).alias("_peak_step"),
+    )
+    levels = F.array(*map(F.lit, ("NORMAL", "WATCH", "MONITOR", "DISPATCH")))
+    tiers = {"tier_sure": "max_p10", "tier_likely": "max_p50", "tier_possible": "max_p90", "tier_actual": "max_actual"}
+    return days.select(
+        *keys, "n_steps", "max_p10", "max_p50", "max_p90", "max_actual",
+        add_hours(F.col("origin"), F.col("_peak_step")).alias("peak_ts"), *[tier(F.col(c)).alias(t) for t, c in tiers.items()],
+    ).withColumn("missed", F.array_position(levels, F.col("tier_actual")) > F.array_position(levels, F.col("tier_possible")))

@@ -10,8 +10,8 @@ from gridspark.functions.timeutil import hour_sequence
 from gridspark.operators import estimation as est
 from gridspark.operators import timeseries as ts_ops
 from gridspark.plans import ingest
-from gridspark.plans.network import load_network
-from gridspark.plans.panel import site_hours, thermal_pct
+from gridspark.plans.network import Network, load_network
+from gridspark.plans.panel import rated_buses, site_hours, thermal_pct
 from gridspark.sources import meters, tables
 
 
@@ -53,8 +53,9 @@ def site_factors(spark: SparkSession, root: str, span: Span = Span()) -> DataFra
     return est.site_factors(_site_hours(spark, root, span), tables.sites(spark, root), tables.load_shapes(spark, root))
 
 
-def estimated_panel(spark: SparkSession, root: str, span: Span = Span(), params: EstimationParams = EstimationParams()) -> DataFrame:
-    network = load_network(spark, root)
+def estimated_panel(spark: SparkSession, root: str, span: Span = Span(), params: EstimationParams = EstimationParams(),
+                    network: Network | None = None) -> DataFrame:
+    network = network or load_network(spark, root)
     hourly = meters.hourly_bus_load(tables.meter_readings(spark, root))
     panel = est.estimate_bus_load(
         network.nodes, tables.feeders(spark, root), site_factors(spark, root, span), hourly,
@@ -90,7 +91,7 @@ def build_bus_panel(spark: SparkSession, root: str, span: Span = Span(), split:
     demand, calendar, lags, rolling statistics, thermal loading and split; optionally written
     as Parquet partitioned by split and feeder."""
     network = load_network(spark, root)
-    panel = estimated_panel(spark, root, span)
+    panel = estimated_panel(spark, root, span, network=network)
     demand = ingest.peak_normalize_demand(spark, root).select(
         F.col("region_id").alias("demand_region"), F.col("hour_ts").alias("ts"),
         F.col("system_demand_mw"), F.col("demand_norm").alias("system_demand_mw_norm"),
@@ -99,7 +100,7 @@ def build_bus_panel(spark: SparkSession, root: str, span: Span = Span(), split:
     j = (
         panel.join(region, "site_id", "left")
         .join(demand, ["demand_region", "ts"], "left")
-        .join(network.ratings.select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
+        .transform(rated_buses, network.ratings, tables.feeders(spark, root))
         .join(network.nodes.select("feeder_id", "bus_name", "bus_id"), ["feeder_id", "bus_name"], "left")
         .withColumn("thermal_pct", thermal_pct(F.col("net_load_kw"), F.col("rated_kw")))
     )

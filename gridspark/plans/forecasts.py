@@ -72,6 +72,10 @@ def persistence_forecast(spark: SparkSession, root: str, span: Span = Span()) ->
     return ev.persistence_forecast(hourly, span.start, span.end)
 
 
+def day_ahead_risk(spark: SparkSession, root: str) -> DataFrame:
+    return ev.day_ahead_risk(_fc(spark, root))
+
+
 def scenario_profile(spark: SparkSession, root: str) -> DataFrame:
     return sc.scenario_profile(_fc(spark, root))
 
@@ -277,3 +281,20 @@ SELECT p.feeder_id, p.bus_name, p.scenario, p.origin, p.load_kw, b.load_kw AS ba
        p.thermal_pct - b.thermal_pct AS delta_thermal_pct
 FROM per p LEFT JOIN (SELECT * FROM per WHERE scenario = 'baseline') b USING (feeder_id, bus_name, origin)
 """
+
+DAY_AHEAD_RISK_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (run_id, scenario, feeder_id, bus_name, origin, step) *, list_sort([p10, p50, p90]) AS q
+  FROM forecasts WHERE model = 'quantile' AND target = 'thermal_pct' AND NOT isnan(p10) AND NOT isnan(p50) AND NOT isnan(p90)),
+d AS (
+  SELECT run_id, scenario, feeder_id, bus_name, origin, count(*) AS n_steps, max(q[1]) AS max_p10, max(q[2]) AS max_p50,
+    max(q[3]) AS max_p90, max(actual) FILTER (WHERE NOT isnan(actual)) AS max_actual,
+    origin + INTERVAL 1 HOUR * arg_min(step, (-q[2], step)) AS peak_ts
+  FROM f GROUP BY run_id, scenario, feeder_id, bus_name, origin),
+l AS (SELECT *, [CASE WHEN m >= 20 THEN 4 WHEN m >= 10 THEN 3 WHEN m >= 5 THEN 2 ELSE 1 END
+                 FOR m IN [max_p10, max_p50, max_p90, max_actual]] AS t,
+             ['NORMAL', 'WATCH', 'MONITOR', 'DISPATCH'] AS n FROM d)
+SELECT run_id, scenario, feeder_id, bus_name, origin, n_steps, max_p10, max_p50, max_p90, max_actual, peak_ts,
+       n[t[1]] AS tier_sure, n[t[2]] AS tier_likely, n[t[3]] AS tier_possible, n[t[4]] AS tier_actual, t[4] > t[3] AS missed
+FROM l
+"""

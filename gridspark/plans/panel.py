@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.config import NetworkParams, PlanningParams, SplitParams, Span
+from gridspark.functions.timeutil import hour_sequence
 from gridspark.operators import timeseries as ts_ops
 from gridspark.operators.network import line_ratings
 from gridspark.sources import circuit, meters, tables, weather
@@ -36,23 +37,15 @@ def build_panel(
     hours: DataFrame,
     ratings: DataFrame,
     span: Span = Span(),
-    params: NetworkParams = NetworkParams(),
 ) -> DataFrame:
     """Metered buses times every hour, with their load, site weather, heat flag and thermal loading."""
     buses = hourly.select("feeder_id", "bus_name").distinct()
-    spine = ts_ops.hourly_spine(buses, span)
+    buses = rated_buses(buses, ratings, feeders).join(feeders.select("feeder_id", "site_id"), "feeder_id", "left")
     load = hourly.select("feeder_id", "bus_name", F.col("hour_ts").alias("ts"), F.col("load_kw").alias("net_load_kw"))
-    fd = feeders.select("feeder_id", "site_id", "kv_base")
-    default_rating = (
-        F.lit(params.norm_amps) * F.coalesce("kv_base", F.lit(params.default_kv_base))
-        * F.lit(math.sqrt(3.0)) * F.lit(params.power_factor)
-    )
     panel = (
-        spine.join(load, ["feeder_id", "bus_name", "ts"], "left")
-        .join(fd, "feeder_id", "left")
+        buses.withColumn("ts", F.explode(hour_sequence(span.start, span.end)))
+        .join(load, ["feeder_id", "bus_name", "ts"], "left")
         .join(hours.select("site_id", "ts", "temp_f", "is_heatdome"), ["site_id", "ts"], "left")
-        .join(ratings.select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
-        .withColumn("rated_kw", F.coalesce("rated_kw", default_rating))
     )
     return panel.select(
         "feeder_id",
@@ -84,25 +77,35 @@ def bus_hour_panel(spark: SparkSession, root: str) -> DataFrame:
     return load_panel(spark, root)
 
 
-def thermal_loading(spark: SparkSession, root: str) -> DataFrame:
-    """Thermal loading of each metered bus-hour against the bus rating."""
-    hourly = meters.hourly_bus_load(tables.meter_readings(spark, root))
-    p = NetworkParams()
-    fd = tables.feeders(spark, root).select("feeder_id", "kv_base")
-    default_rating = (
-        F.lit(p.norm_amps) * F.coalesce("kv_base", F.lit(p.default_kv_base)) * F.lit(math.sqrt(3.0)) * F.lit(p.power_factor)
-    )
-    j = (
-        hourly.join(ratings(spark, root).select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
-        .join(fd, "feeder_id", "left")
-        .withColumn("rated_kw", F.coalesce("rated_kw", default_rating))
+def default_rating(p: NetworkParams = NetworkParams()) -> Column:
+    """Rated kW of a bus without a line, from the feeder's kv_base."""
+    kv = F.coalesce("kv_base", F.lit(p.default_kv_base))
+    return F.lit(p.norm_amps) * kv * F.lit(math.sqrt(3.0)) * F.lit(p.power_factor)
+
+
+def rated_buses(buses: DataFrame, ratings: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Rows of buses with their rated_kw."""
+    return (
+        buses.join(ratings.select("feeder_id", "bus_name", "rated_kw"), ["feeder_id", "bus_name"], "left")
+        .join(feeders.select("feeder_id", "kv_base"), "feeder_id", "left")
+        .withColumn("rated_kw", F.coalesce("rated_kw", default_rating()))
+        .drop("kv_base")
     )
-    return j.select(
+
+
+def loading_of(spark: SparkSession, root: str, hourly: DataFrame) -> DataFrame:
+    """Thermal loading of hourly bus loads against the bus ratings."""
+    return rated_buses(hourly, ratings(spark, root), tables.feeders(spark, root)).select(
         "feeder_id", "bus_name", "hour_ts",
         F.greatest(thermal_pct(F.col("load_kw"), F.col("rated_kw")), F.lit(0.0)).alias("thermal_pct"),
     )
 
 
+def thermal_loading(spark: SparkSession, root: str) -> DataFrame:
+    """Thermal loading of each metered bus-hour against the bus rating."""
+    return loading_of(spark, root, meters.hourly_bus_load(tables.meter_readings(spark, root)))
+
+
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     cols = ["year", "month", "hour", "day_of_week", "is_weekend", "is_evening", "hour_sin", "hour_cos",
             "month_sin", "month_cos"]

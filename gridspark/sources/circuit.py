@@ -137,3 +137,19 @@ def read_circuit_sources(circuit_text: DataFrame) -> DataFrame:
     return parsed.groupBy("feeder_id").agg(
         F.min_by("source_bus", F.struct("file_name", "line_no")).alias("source_bus")
     )
+
+
+def read_fixed_links(circuit_text: DataFrame) -> DataFrame:
+    """What joins buses and never opens: transformers between their two buses, and sources (a is null) to theirs."""
+    rec = F.col("record")
+    pair = r"(?i)\sbuses=\[\s*([^\s,\]]+)[\s,]+([^\s,\]]+)"
+    master = records(circuit_text, "master")
+    transformers = master.where(object_name(rec, "transformer").isNotNull() & rec.rlike(pair)).select(
+        "feeder_id", F.lit("transformer").alias("kind"), object_name(rec, "transformer").alias("name"),
+        bus_of(F.regexp_extract(rec, pair, 1)).alias("a"), bus_of(F.regexp_extract(rec, pair, 2)).alias("b"),
+    )
+    sources = master.select(
+        "feeder_id", F.lit("source").alias("kind"), object_name(rec, "circuit").alias("name"),
+        F.lit(None).cast("string").alias("a"), bus_of(keyword(rec, "bus1")).alias("b"),
+    ).where("name IS NOT NULL AND b <> ''")
+    return transformers.unionByName(sources)
