@@ -2,13 +2,13 @@
 
 A reading counts once per (meter_id, meter_ts): the copy received last. Because a later
 correction must replace a value already folded into an hourly mean, the operator keeps,
-per (feeder_id, bus_name, hour_ts), the current reading of each meter interval in
-Structured Streaming state (`applyInPandasWithState`) and re-emits the hour's mean when
-any of its readings changes. State per bus-hour is bounded by the meters and intervals of
-one hour, and on a stream an event-time watermark (the allowed lateness, longer than the
-month readings may arrive late) drops an hour's state once no reading can reach it any more,
-so the state store does not grow with the stream's history. Output rows are updates keyed by
-bus-hour; the sink keeps the latest per key.
+per bus and day, the current reading of each meter interval in Structured Streaming state
+(`applyInPandasWithState`) and re-emits the means of the hours that new readings fall in.
+State per bus-day is bounded by the meters and intervals of one day. On a stream with an
+event-time watermark (the allowed lateness, longer than the month readings may arrive late)
+a day's state is dropped once no reading can reach it any more, so the state store does not
+grow with the stream's history. Output rows are updates keyed by bus-hour; the sink keeps
+the latest per key.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ OUTPUT_SCHEMA = T.StructType(
 
 STATE_SCHEMA = T.StructType(
     [
+        T.StructField("hour", T.ArrayType(T.IntegerType())),
         T.StructField("meter_id", T.ArrayType(T.StringType())),
         T.StructField("meter_ts", T.ArrayType(T.LongType())),
         T.StructField("received_at", T.ArrayType(T.LongType())),
@@ -46,15 +47,17 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-STATE_COLS = ["meter_id", "meter_ts", "received_at", "reading_id", "kw"]
+STATE_COLS = STATE_SCHEMA.names
 
 
 def prepare(readings: DataFrame) -> DataFrame:
-    """Usable readings with normalised bus names, the hour key and integer time columns."""
+    """Usable readings with normalised bus names, the day and hour they count for and integer time columns."""
     return readings.where(usable_kw()).select(
         "feeder_id",
         normalise_bus(F.col("bus_name")).alias("bus_name"),
         floor_hour(F.col("meter_ts")).alias("hour_ts"),
+        F.to_date("meter_ts").alias("day"),
+        F.hour("meter_ts").alias("hour"),
         "meter_id",
         F.unix_micros(F.col("meter_ts").cast("timestamp")).alias("meter_ts"),
         F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_at"),
@@ -63,33 +66,34 @@ def prepare(readings: DataFrame) -> DataFrame:
     )
 
 
-def fold_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-              lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    """Merge new readings of one bus-hour into its state and emit the hour's current mean.
+def fold_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+             lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    """Merge new readings of one bus and day into its state and emit the current mean of their hours.
 
-    With a lateness, the state expires when the watermark passes the hour's end plus the
-    lateness; an expired hour has already emitted its final mean and emits nothing more."""
+    With a lateness, the state expires when the watermark passes the day's end plus the
+    lateness; an expired day has already emitted its final means and emits nothing more."""
     if state.hasTimedOut:
         state.remove()
         return
     parts = [b[STATE_COLS] for b in batches]
+    changed = set().union(*(p["hour"] for p in parts))
     if state.exists:
-        old = state.get
-        parts.append(pd.DataFrame({c: list(old[i]) for i, c in enumerate(STATE_COLS)}))
+        parts.append(pd.DataFrame(dict(zip(STATE_COLS, map(list, state.get), strict=True))))
     rows = pd.concat(parts, ignore_index=True)
     rows = rows.sort_values(["received_at", "reading_id"]).drop_duplicates(["meter_id", "meter_ts"], keep="last")
     state.update(tuple(rows[c].tolist() for c in STATE_COLS))
-    feeder_id, bus_name, hour_ts = key
+    feeder_id, bus_name, day = key
+    start = pd.Timestamp(day)
     if lateness_ms is not None:
-        hour_end_ms = int(pd.Timestamp(hour_ts).value // 1_000_000) + 3_600_000
-        state.setTimeoutTimestamp(hour_end_ms + lateness_ms)
+        state.setTimeoutTimestamp(start.value // 1_000_000 + 86_400_000 + lateness_ms)
+    hours = rows[rows["hour"].isin(changed)].groupby("hour")["kw"].agg(["mean", "size"])
     yield pd.DataFrame(
         {
-            "feeder_id": [feeder_id],
-            "bus_name": [bus_name],
-            "hour_ts": [hour_ts],
-            "load_kw": [float(rows["kw"].mean())],
-            "n_readings": [int(len(rows))],
+            "feeder_id": feeder_id,
+            "bus_name": bus_name,
+            "hour_ts": start + pd.to_timedelta(hours.index, unit="h"),
+            "load_kw": hours["mean"].to_numpy(),
+            "n_readings": hours["size"].to_numpy(),
         }
     )
 
@@ -104,16 +108,16 @@ def hourly_load_updates(readings: DataFrame, lateness: str | None = None) -> Dat
     """Streaming (or batch) DataFrame of bus-hour updates: the current mean after each change.
 
     On a stream, `lateness` ("<n> days|hours|minutes|seconds") sets the event-time watermark
-    on the reading's hour; rows older than the watermark are dropped and expired hours leave
+    on the reading's hour; rows older than the watermark are dropped and expired days leave
     the state store. None, the default, counts readings however late they are and keeps every
-    hour's state for the life of the query."""
+    day's state for the life of the query."""
     prepared = prepare(readings)
     if lateness is None or not readings.isStreaming:
-        fold, timeout = fold_hour, GroupStateTimeout.NoTimeout
+        fold, timeout = fold_day, GroupStateTimeout.NoTimeout
     else:
         prepared = prepared.withColumn("event_ts", F.col("hour_ts").cast("timestamp")).withWatermark("event_ts", lateness)
-        fold, timeout = partial(fold_hour, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
-    return prepared.groupBy("feeder_id", "bus_name", "hour_ts").applyInPandasWithState(
+        fold, timeout = partial(fold_day, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
+    return prepared.groupBy("feeder_id", "bus_name", "day").applyInPandasWithState(
         fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
 
