@@ -24,12 +24,18 @@ SHARD_LINES = 100_000  # line occurrences that one shard answers
 HOT_SHARE = 16_384  # lines in more than one of so many occurrences go to every task: at most so many lines
 
 
+def places(keys: np.ndarray, prints: np.ndarray, level: int, size: int) -> np.ndarray:
+    mixed = mix64(mix64(keys, level) ^ prints.view(np.uint64), level)
+    return (mixed % np.uint64(size)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """Levelled minimal perfect hash with the arrays that it indexes.
 
     At each level a hash that falls on a place of its own sets that bit; the others go on to the
-    next level. A hash's number is the count of set bits before its own.
+    next level. A hash's number is the count of set bits before its own. Places depend on the
+    fingerprint too, so lines that share one of their two hashes part at some level.
     """
 
     levels: list[np.ndarray]
@@ -41,9 +47,9 @@ class LineIndex:
     def build(cls, keys: np.ndarray, prints: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> LineIndex:
         levels, left, order = [], np.arange(len(keys)), []
         while len(left):
-            at = mix64(keys[left], len(levels)) % np.uint64(2 * len(left))
-            alone = np.bincount(at.astype(np.int64), minlength=2 * len(left)) == 1
-            mine = alone[at.astype(np.int64)]
+            at = places(keys[left], prints[left], len(levels), 2 * len(left))
+            alone = np.bincount(at, minlength=2 * len(left)) == 1
+            mine = alone[at]
             levels.append(alone)
             order.append(left[mine][np.argsort(at[mine])])
             left = left[~mine]
@@ -54,7 +60,7 @@ class LineIndex:
         """Whether each hash is in the index, and the last document that holds its line."""
         number, left, base = np.full(len(keys), -1), np.arange(len(keys)), 0
         for level, bits in enumerate(self.levels):
-            at = (mix64(keys[left], level) % np.uint64(len(bits))).astype(np.int64)
+            at = places(keys[left], prints[left], level, len(bits))
             rank = np.cumsum(bits)
             hit = bits[at]
             number[left[hit]] = base + rank[at[hit]] - 1
