@@ -31,6 +31,7 @@ VOCABULARY = "byte_bpe_50k.json"
 LEXICON_WORDS = 131_072  # frequent words compiled into the automaton; the others are merged
 LEXICON_BYTES = 64  # longer words are merged
 TASK_WORDS = 500_000  # distinct words that a task remembers before it starts anew
+BLOCK_WORDS = 500_000  # words after which a task looks up those that are new to it
 
 # The pre-tokenizer's split pattern of byte-level vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -138,7 +139,7 @@ class Lexicon:
     @classmethod
     def open(cls, path: str) -> Lexicon:
         """Map a compiled file into memory; the workers of one machine share its pages."""
-        data = np.memmap(path, np.int64, "r")
+        data = np.asarray(np.memmap(path, np.int64, "r"))
         return cls(*np.split(data[6:], np.cumsum(data[:5])))
 
     def find(self, words: list[bytes]) -> np.ndarray:
@@ -207,17 +208,33 @@ class Encoder(dict):
         self.ids = np.concatenate([self.ids, *ids]).astype(np.int32)
         self.new = []
 
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) > TASK_WORDS:
-            self.forget()
-        words = self.words(text)
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        found, waiting, size = [(np.zeros(0, np.int32), np.zeros(0, np.int64))], [], 0
+        for text in texts:
+            words = self.words(text)
+            waiting.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+            size += len(words)
+            if size > BLOCK_WORDS:
+                found.append(self.look_up(waiting))
+                waiting, size = [], 0
+        if waiting:
+            found.append(self.look_up(waiting))
+        ids, counts = zip(*found, strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def look_up(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their count per text, from the texts' word numbers."""
         if self.new:
             self.learn()
+        numbers = np.concatenate(texts)
         start = self.starts[numbers]
         sizes = self.starts[numbers + 1] - start
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)]
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(start - ends[:-1], sizes)]
+        if len(self) > TASK_WORDS:
+            self.forget()
+        return ids, np.diff(ends[np.cumsum([0, *map(len, texts)])])
 
 
 def _count_words(batches):
@@ -253,9 +270,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None)
     def run(batches):
         encoder = Encoder(shared.value, Lexicon.open(SparkFiles.get(lexicon)))
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch.column(0).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)])
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            ids, counts = encoder.encode([text or "" for text in batch.column(0).to_pylist()])
+            tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column(1), tokens], ["row", "tokens"])
 
     rows = docs.select("text", F.struct("*").alias("row"))
