@@ -1,6 +1,7 @@
 """Secret scans whose false positives a random forest removes.
 
-Long tokens with digits are candidates. The forest sees a candidate's length, how usual its character
+Candidates are long tokens with digits, dotted keys among them, values assigned to a credential's name,
+whatever they look like, and the credentials in URLs. The forest sees a candidate's length, how usual its character
 transitions are, how much of it dictionary words cover, where the document comes from and the words
 around it, and learns from labelled findings which candidates are secrets.
 """
@@ -21,7 +22,12 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.common import shared_path
 
-CANDIDATE = re.compile(r"(?<![\w+/.@-])[\w+/-]{16,}={0,2}(?![\w@])", re.ASCII)
+TOKEN = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}(?!\w)", re.ASCII)
+NAME = r"(?:pass(?:word|wd|phrase|code|(?![a-z]))|pwd|secret|token|credential|authorization|(?:api|access|auth|private|account|client|encryption|signing)[_-]?key)[\w-]{0,40}"
+# A quoted value is taken whole; others end at white space, a closing tag or the next assignment.
+VALUE = r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|((?:(?!</|[;,&]\s*[\w.-]+\s*=)[^\s"'])+))"""
+ASSIGNED = re.compile(rf"""{NAME}["'\]]{{0,2}}\s*(?:=>|:=|[=:>])\s*(?:(?:bearer|basic)\s+)?(?={VALUE})""", re.ASCII | re.IGNORECASE)
+IN_URL = re.compile(r"://(?:[^\s/:@]*:)?([^\s/]+)@")
 NEIGHBOUR = re.compile(r"[A-Za-z]{2,}")
 CONTEXT = 40  # characters on each side that neighbouring words come from
 DICTIONARY_WORDS = 20_000
@@ -46,21 +52,33 @@ def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> dict[str, int]
     return {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(words).toLocalIterator()}
 
 
+def candidate_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text. Candidates may lie inside others."""
+    places = {m.span() for m in TOKEN.finditer(text) if re.search(r"\d", m.group())}
+    places.update(m.span(1) for m in IN_URL.finditer(text))
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # punctuation after a value without quotes belongs to the sentence or the code
+            end = start + len(text[start:end].rstrip(",;.)]}"))
+        if start < end:
+            places.add((start, end))
+    return sorted(places)
+
+
 def _candidates(batches):
     for batch in batches:
         out = []
         for doc, text, path in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            for m in CANDIDATE.finditer(text or ""):
-                start = m.start()
-                if re.search(r"\d", m.group()):
-                    out.append((doc, start, m.end(), text[start:m.end()], text[max(0, start - CONTEXT):start], text[m.end():m.end() + CONTEXT], path))
+            for start, end in candidate_places(text or ""):
+                out.append((doc, start, end, text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT], path))
         columns = list(zip(*out, strict=True)) or [()] * 7
         types = [pa.int64()] * 3 + [pa.string()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in FINDING.split(", ")])
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Tokens of 16 or more characters with a digit, with their place and surroundings. Null texts have none."""
+    """Tokens of 16 or more characters with a digit, assigned credentials and those in URLs, with their place
+    and surroundings. Null texts have none."""
     return docs.select(F.col("doc_id").cast("long"), "text", F.col(path).cast("string")).mapInArrow(_candidates, FINDING)
 
 
