@@ -11,16 +11,17 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.common import shared_path
+from gridspark.llm.common import materialise, shared_path
 
 TOKEN = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}(?!\w)", re.ASCII)
 NAME = r"(?:pass(?:word|wd|phrase|code|(?![a-z]))|pwd|secret|token|credential|authorization|(?:api|access|auth|private|account|client|encryption|signing)[_-]?key)[\w-]{0,40}"
@@ -30,7 +31,7 @@ ASSIGNED = re.compile(rf"""{NAME}["'\]]{{0,2}}\s*(?:=>|:=|[=:>])\s*(?:(?:bearer|
 IN_URL = re.compile(r"://(?:[^\s/:@]*:)?([^\s/]+)@")
 NEIGHBOUR = re.compile(r"[A-Za-z]{2,}")
 CONTEXT = 40  # characters on each side that neighbouring words come from
-DICTIONARY_WORDS = 20_000
+DICTIONARY_WORDS = 20_000  # of each language
 TRAINING_FINDINGS = 20_000  # labelled findings that the forest is fitted on, at most
 NEIGHBOUR_BUCKETS = 24
 
@@ -40,16 +41,42 @@ FINDING = "doc_id long, start long, end long, secret string, before string, afte
 def _count_words(batches):
     for batch in batches:
         counts: Counter = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update((text or "").lower().split())
-        words = [(w, n) for w, n in counts.items() if 3 < len(w) < 20 and w.isalpha()]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in words], pa.string()), pa.array([n for _, n in words], pa.int64())], ["word", "n"])
+        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            counts.update((lang, w) for w in (text or "").lower().split())
+        words = [(lang, w, n) for (lang, w), n in counts.items() if 3 < len(w) < 20 and w.isalpha()]
+        columns = list(zip(*words, strict=True)) or [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], ["lang", "word", "n"])
 
 
-def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The most frequent words of four letters or more, with their counts over all texts."""
-    counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(words).toLocalIterator()}
+def _count_pairs(batches):
+    for batch in batches:
+        pairs: Counter = Counter()
+        for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for pair in zip(f" {word}", f"{word} ", strict=True):
+                pairs["".join(pair)] += n
+        yield pa.RecordBatch.from_arrays([pa.array(list(pairs), pa.string()), pa.array(list(pairs.values()), pa.int64())], ["pair", "n"])
+
+
+class Wording(NamedTuple):
+    words: frozenset[str]
+    pairs: dict[str, int]  # how often one character follows another; a space stands for a word's edge
+
+
+def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS, lang: str = "lang") -> Wording:
+    """About this many of the most frequent words of each language, and the character transitions of all words.
+
+    Words have four to 19 letters. Without a column for the language, all texts count as one language.
+    """
+    spoken = F.coalesce(F.col(lang).cast("string"), F.lit("")) if lang in docs.columns else F.lit("")
+    counts = materialise(
+        docs.select("text", spoken.alias("lang")).mapInArrow(_count_words, "lang string, word string, n long")
+        .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    pairs = counts.select("word", "n").mapInArrow(_count_pairs, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    # Few distinct counts occur, so that the words need no sorting; of the last count that fits in part, a hash chooses.
+    more = Window.partitionBy("lang").orderBy(F.desc("n"))
+    levels = counts.groupBy("lang", "n").agg(F.count("*").alias("equal")).withColumn("room", words - F.sum("equal").over(more) + F.col("equal"))
+    chosen = counts.join(levels.where("room > 0"), ["lang", "n"]).where(F.pmod(F.xxhash64("word"), "equal") < F.col("room")).select("word").distinct()
+    return Wording(frozenset(r.word for r in chosen.toLocalIterator()), {r.pair: r.n for r in pairs.toLocalIterator()})
 
 
 def candidate_places(text: str) -> list[tuple[int, int]]:
@@ -85,14 +112,10 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 class Describe:
     """Turns findings into numbers for the forest."""
 
-    def __init__(self, words: dict[str, int]):
-        self.words = frozenset(words)
-        pairs: Counter = Counter()
-        for word, n in words.items():
-            for pair in zip(f" {word}", f"{word} ", strict=True):
-                pairs[pair] += n
-        total = sum(pairs.values()) + 1
-        self.usual = {pair: math.log((n + 1) / total) for pair, n in pairs.items()}
+    def __init__(self, wording: Wording):
+        self.words = wording.words
+        total = sum(wording.pairs.values()) + 1
+        self.usual = {pair: math.log((n + 1) / total) for pair, n in wording.pairs.items()}
         self.rare = math.log(1 / total)
 
     def covered(self, secret: str) -> float:
@@ -111,7 +134,7 @@ class Describe:
             near[xxhash.xxh32_intdigest(word) % NEIGHBOUR_BUCKETS] = 1.0
         assigned = re.search(r"[=:]\s*[\"']?$", before)
         return [
-            float(len(secret)), sum(self.usual.get(p, self.rare) for p in zip(low, low[1:], strict=False)) / max(1, len(low) - 1),
+            float(len(secret)), sum(self.usual.get(low[i:i + 2], self.rare) for i in range(len(low) - 1)) / max(1, len(low) - 1),
             self.covered(secret), sum(map(str.isdigit, secret)) / max(1, len(secret)), sum(map(str.isupper, secret)) / max(1, len(secret)),
             float(len(set(secret))), float(bool(assigned)), float(xxhash.xxh32_intdigest(path or "") % 64), *near]
 
@@ -123,14 +146,14 @@ class Describe:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))], [*batch.schema.names, "features"])
 
 
-def score_findings(findings: DataFrame, labelled: DataFrame, words: dict[str, int], trees: int = 40, depth: int = 8) -> DataFrame:
+def score_findings(findings: DataFrame, labelled: DataFrame, wording: Wording, trees: int = 40, depth: int = 8) -> DataFrame:
     """Add the probability that a finding is a secret, and the forest's decision.
 
     `labelled` has the columns of the findings and is_secret (0 or 1). At most TRAINING_FINDINGS of
     them, by a hash, train the forest. With one label or none there is nothing to learn: every finding
     stays, with probability 1.
     """
-    describe = Describe(words)
+    describe = Describe(wording)
 
     def described(df: DataFrame) -> DataFrame:
         return df.mapInArrow(describe, df.withColumn("features", F.array(F.lit(0.0))).schema).withColumn("features", array_to_vector("features"))
