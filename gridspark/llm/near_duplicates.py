@@ -116,14 +116,15 @@ def _signatures(width: int, percent: int):
 
 
 def _sets(width: int):
+    """Full sets of the texts that have the wanted set, or of every text where none is named."""
     def run(batches):
         words = WordHashes()
         for batch in batches:
             out = []
             for text, wanted in zip(_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 shingles = words.shingles(text, width)
-                if len(shingles) and _set_id(shingles) == wanted:
-                    out.append((wanted, len(shingles), bitmap(shingles), shingles.tobytes()))
+                if len(shingles) and (own := _set_id(shingles)) == (own if wanted is None else wanted):
+                    out.append((own, len(shingles), bitmap(shingles), shingles.tobytes()))
             columns = list(zip(*out, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
@@ -223,7 +224,7 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     owners = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     marks = materialise(
         signed.where("bits IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi")
-        .select("set_id", "doc_id", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["set_id"]))
+        .select("set_id", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["set_id"]).join(owners, "set_id"))
 
     def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
@@ -243,8 +244,12 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     likely = materialise(likely.union(tiles.groupBy("large", "part", "i", "j").applyInArrow(_has_partner(percent), "set_id long")).distinct())
     shared = materialise(shared.join(likely, "set_id", "left_semi"))
     wanted = marks.join(likely, "set_id", "left_semi").select("doc_id", "set_id")
-    sets = materialise(docs.join(wanted, "doc_id").select("text", "set_id").mapInArrow(_sets(width), "set_id long, n long, bits binary, shingles binary")
-                       .dropDuplicates(["set_id"]))
+    columns = "set_id long, n long, bits binary, shingles binary"
+    # Sets that only documents without an id have are found by their texts.
+    nameless = docs.where("doc_id IS NULL").select("text", F.lit(None).cast("long").alias("set_id")).mapInArrow(_sets(width), columns)
+    sets = materialise(
+        docs.join(wanted, "doc_id").select("text", "set_id").mapInArrow(_sets(width), columns)
+        .union(nameless.join(wanted.where("doc_id IS NULL").select("set_id"), "set_id", "left_semi")).dropDuplicates(["set_id"]))
 
     def links(pairs: DataFrame) -> DataFrame:
         return materialise(beside(pairs, sets, "n", "bits", "shingles").mapInArrow(_verify(percent), "a long, b long"))
