@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables written by this process
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def shared_path(spark: SparkSession) -> str:
     """A new folder below the shared checkpoint folder; the session removes it when it ends."""
     path = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop)
+    hadoop, files = _file_system(spark, path)
+    files.deleteOnExit(hadoop)
     return path
 
 
@@ -28,7 +37,16 @@ def materialise(df: DataFrame) -> DataFrame:
     again nor depend on the executors that made it."""
     path = shared_path(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[written] = path
+    return written
+
+
+def discard(*written: DataFrame) -> None:
+    """Delete tables that materialise() returned, once nothing reads them any more."""
+    for df in written:
+        hadoop, files = _file_system(df.sparkSession, _folders.pop(df))
+        files.delete(hadoop, True)
 
 
 def mix64(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -53,13 +71,15 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def block_tiles(rows: DataFrame, key: str, block_rows: int, tiles: int) -> DataFrame:
+def block_tiles(rows: DataFrame, key: str, block_rows: int, tiles: int, beside: str | None = None) -> DataFrame:
     """Lay out all pairs within each group of `key` as tiles of bounded size, without emitting pairs.
 
     `rows` has the columns key, id and n (rows of its group). Large groups are cut into blocks and a
-    tile compares two blocks; small groups share `tiles` tiles. Adds part, i and j (the tile's name),
-    as_left and as_right (the sides of the tile that the row stands on).
+    tile compares two blocks; small groups share `tiles` tiles. Groups with the same value of `beside` (by
+    default the key) lie in the same tiles. Adds part, i and j (the tile's name), as_left and as_right (the
+    sides of the tile that the row stands on).
     """
+    beside = beside or key
     rows = rows.withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     yes, no, block = F.lit(True), F.lit(False), F.col("block")
@@ -67,8 +87,8 @@ def block_tiles(rows: DataFrame, key: str, block_rows: int, tiles: int) -> DataF
     sides = F.concat(
         F.transform(others, lambda x: F.struct(block.alias("i"), x.alias("j"), yes.alias("as_left"), (x == block).alias("as_right"))),
         F.transform(F.filter(others, lambda x: x != block), lambda x: F.struct(x.alias("i"), block.alias("j"), no.alias("as_left"), yes.alias("as_right"))))
-    part = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(key), F.lit(tiles))).otherwise(F.col(key))
-    return rows.withColumn("large", F.col("blocks") > 1).withColumn("part", part).withColumn("side", F.explode(sides)).select(
+    part = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(beside), F.lit(tiles))).otherwise(F.col(beside))
+    return rows.withColumn("large", F.when(F.col("blocks") > 1, F.col("blocks")).otherwise(0)).withColumn("part", part).withColumn("side", F.explode(sides)).select(
         *[c for c in rows.columns if c not in ("blocks", "block", "n")], "large", "part", "side.*")
 
 

@@ -19,11 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.common import block_tiles, components, materialise, mix64, table
+from gridspark.llm.common import block_tiles, components, discard, materialise, mix64, table
 
 WIDTH, PERCENT = 4, 85
 BITMAP_BITS = 4096
 BLOCK = 1024  # members of a tile that one task compares with as many others
+TASK_ROWS = 1 << 17  # members of tiles that one task takes, about
 TASK_WORDS = 500_000  # distinct words that a task remembers before it starts anew
 
 
@@ -166,19 +167,29 @@ def _verify(percent: int):
     return run
 
 
+def _tiles(rows: pa.Table, ids: np.ndarray):
+    """Every different tile of a task, as the sets (by their place in `ids`) on its left and right side."""
+    rows = rows.sort_by("key")
+    key, of = rows.column("key").to_numpy(), np.searchsorted(ids, rows.column("id").to_numpy())
+    left, right = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("as_left", "as_right"))
+    cuts, seen = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)], set()
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        sides = tuple(np.sort(of[start:end][side[start:end]]) for side in (left, right))
+        if (name := (sides[0].tobytes(), sides[1].tobytes())) not in seen:
+            seen.add(name)
+            yield sides
+
+
 def _still_apart(percent: int, every: bool):
     """Pairs of different groups in one tile that the bitmaps leave possible: every one, or each
     member's most promising one."""
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        key, ids, group, n = (rows.column(c).to_numpy() for c in ("key", "id", "group", "size"))
-        left, right = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("as_left", "as_right"))
-        bits, found = _words64(rows.column("bits")), [np.zeros((2, 0), np.int64)]
-        cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(ids)]
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            others = start + np.flatnonzero(right[start:end])
-            for i in start + np.flatnonzero(left[start:end]):
-                j = others[group[others] != group[i]]
+    def run(rows: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("id")
+        ids, group, n = (sets.column(c).to_numpy() for c in ("id", "group", "size"))
+        bits, found = _words64(sets.column("bits")), [np.zeros((2, 0), np.int64)]
+        for left, right in _tiles(rows, ids):
+            for i in left:
+                j = right[group[right] != group[i]]
                 bound = most_similar(bits[i], bits[j], n[i], n[j])
                 j = j[(bound >= percent) & (every | (np.arange(len(j)) == bound.argmax()))] if len(j) else j
                 found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
@@ -189,23 +200,33 @@ def _still_apart(percent: int, every: bool):
 
 def _has_partner(percent: int):
     """Members that the bitmaps leave a possible partner in the tile, of those not known to have one."""
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        key, ids, n = (rows.column(c).to_numpy() for c in ("key", "id", "size"))
-        left, right, asks = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("as_left", "as_right", "asks"))
-        bits, found = _words64(rows.column("bits")), set()
-        cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(ids)]
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            others = start + np.flatnonzero(right[start:end])
-            for i in start + np.flatnonzero(left[start:end] & asks[start:end]):
-                if ids[i] not in found:
-                    j = others[ids[others] != ids[i]]
-                    if (most_similar(bits[i], bits[j], n[i], n[j]) >= percent).any():
-                        found.add(ids[i])
-        return pa.table({"set_id": pa.array(list(found), pa.int64())})
+    def run(rows: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("id")
+        ids, n = (sets.column(c).to_numpy() for c in ("id", "size"))
+        asks, bits = sets.column("asks").to_numpy(zero_copy_only=False).copy(), _words64(sets.column("bits"))
+        found = np.zeros(len(ids), bool)
+        for left, right in _tiles(rows, ids):
+            for i in left[asks[left]]:
+                j = right[right != i]
+                if (most_similar(bits[i], bits[j], n[i], n[j]) >= percent).any():
+                    asks[i], found[i] = False, True
+        return pa.table({"set_id": ids[found]})
     return run
 
 
+def _compare(members: DataFrame, sets: DataFrame, task, columns: str) -> DataFrame:
+    """Run a comparison of tiles: `members` names the sets of every key, with the smallest one as `first`, `sets` has a
+    row for each id. Tiles with the same smallest set go to the same task, which gets every bitmap once."""
+    sizes = members.groupBy("key", "first").agg(F.count("*").alias("n"))
+    shares = sizes.groupBy("first").agg(F.ceil(F.sum("n") / TASK_ROWS).alias("shares"))
+    sizes = sizes.join(shares, "first").select("key", "n", F.xxhash64("first", F.pmod(F.xxhash64("key"), F.col("shares"))).alias("beside"))
+    members = materialise(members.select("key", F.col("set_id").alias("id")).join(sizes, "key"))
+    tile = ["large", "part", "i", "j"]
+    tiles = block_tiles(members, "key", BLOCK, 1 + members.count() * 2 // TASK_ROWS, "beside").select("key", "id", *tile, "as_left", "as_right")
+    needed = tiles.select(*tile, "id").distinct().toDF(*tile, "id").join(sets, "id")
+    return tiles.groupBy(*tile).cogroup(needed.groupBy(*tile)).applyInArrow(task, columns)
+
+
 def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The group of every document: doc_id, n_shingles and component_id, the smallest doc_id that is
     reachable over pairs whose shingle sets have a Jaccard similarity of at least `percent`.
@@ -221,10 +242,12 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     shared = materialise(
         keyed.select("key", "set_id", F.min("set_id").over(same).alias("first"), F.max("set_id").over(same).alias("last"))
         .where("first <> last").select("key", "set_id", "first").distinct())
-    owners = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    owners = materialise(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     marks = materialise(
         signed.where("bits IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi")
         .select("set_id", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["set_id"]).join(owners, "set_id"))
+    keys, signed = signed, materialise(signed.select("doc_id", "n_shingles", "set_id"))
+    discard(keys)
 
     def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
@@ -235,13 +258,12 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     first = shared.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     first = materialise(beside(first, marks, "n", "bits").mapInArrow(_possible(percent), "a long, b long"))
     likely = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    asking = shared.join(likely.withColumn("known", F.lit(True)), "set_id", "left").withColumn("asks", F.col("known").isNull())
-    sizes = asking.groupBy("key").agg(F.count("*").alias("n"), F.max("asks").alias("open")).where("n > 2 AND open").select("key", "n")
-    asking = materialise(
-        asking.join(sizes, "key").select("key", "set_id", "n", "asks")
-        .join(marks.select("set_id", F.col("n").alias("size"), "bits"), "set_id").withColumnRenamed("set_id", "id"))
-    tiles = block_tiles(asking, "key", BLOCK, max(1, asking.count() // BLOCK))
-    likely = materialise(likely.union(tiles.groupBy("large", "part", "i", "j").applyInArrow(_has_partner(percent), "set_id long")).distinct())
+    known = shared.join(likely.withColumn("known", F.lit(True)), "set_id", "left")
+    open_tiles = known.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("known").isNull()).alias("open")).where("n > 2 AND open")
+    asking = marks.join(likely.withColumn("known", F.lit(True)), "set_id", "left").select(
+        F.col("set_id").alias("id"), F.col("n").alias("size"), "bits", F.col("known").isNull().alias("asks"))
+    likely = materialise(likely.union(
+        _compare(shared.join(open_tiles, "key", "left_semi"), asking, _has_partner(percent), "set_id long")).distinct())
     shared = materialise(shared.join(likely, "set_id", "left_semi"))
     wanted = marks.join(likely, "set_id", "left_semi").select("doc_id", "set_id")
     columns = "set_id long, n long, bits binary, shingles binary"
@@ -264,12 +286,10 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
                                        F.sum(F.xxhash64("set_id") % (1 << 40)).alias("members"))
             .where("low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))  # equal tiles once
         )
-        apart = materialise(
-            grouped.join(open_tiles.select("key", "n"), "key")
-            .join(sets.select("set_id", F.col("n").alias("size"), "bits"), "set_id")
-            .withColumnRenamed("set_id", "id"))
-        tiles = block_tiles(apart, "key", BLOCK, max(1, apart.count() // BLOCK))
-        found = links(tiles.groupBy("large", "part", "i", "j").applyInArrow(_still_apart(percent, every), "a long, b long").distinct())
+        apart = sets.join(groups, "set_id", "left").select(
+            F.col("set_id").alias("id"), F.col("n").alias("size"), "bits", F.coalesce("group", "set_id").alias("group"))
+        members = shared.join(open_tiles, "key", "left_semi")
+        found = links(_compare(members, apart, _still_apart(percent, every), "a long, b long").distinct())
         # Promising pairs join most groups, a few pairs for each member; when they find nothing more, all that is left is compared.
         done, every = every, found.isEmpty()
         linked = linked.union(found)
