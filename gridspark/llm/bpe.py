@@ -270,11 +270,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None)
     def run(batches):
         encoder = Encoder(shared.value, Lexicon.open(SparkFiles.get(lexicon)))
         for batch in batches:
-            ids, counts = encoder.encode([text or "" for text in batch.column(0).to_pylist()])
+            row = batch.column(0)
+            ids, counts = encoder.encode([text or "" for text in row.field("text").to_pylist()])
             tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column(1), tokens], ["row", "tokens"])
+            yield pa.RecordBatch.from_arrays([row, tokens], ["row", "tokens"])
 
-    rows = docs.select("text", F.struct("*").alias("row"))
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, tokens array<int>")
 
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from gridspark.llm.common import block_tiles, components, discard, materialise, mix64, table
 
 WIDTH, PERCENT = 4, 85
-BITMAP_BITS = 4096
+BITMAP_BITS = 4096  # at least; larger sets have the power of two from twice their size on
 BLOCK = 1024  # members of a tile that one task compares with as many others
-TASK_ROWS = 1 << 17  # members of tiles that one task takes, about
+TASK_ROWS = 1 << 15  # members of tiles that one task takes, about
 TASK_WORDS = 500_000  # distinct words that a task remembers before it starts anew
 
 
@@ -86,11 +86,23 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[shingles % np.uint64(BITMAP_BITS)] = True
+    size = max(BITMAP_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[shingles % np.uint64(size)] = True
     return np.packbits(bits).tobytes()
 
 
+def folded(bitmaps: pa.Array, width: int) -> np.ndarray:
+    """Bitmaps as rows of `width` bytes: the parts of longer ones are laid over each other, which gives the
+    bitmap of that size."""
+    size, rows = pc.binary_length(bitmaps).to_numpy(), np.zeros((len(bitmaps), width // 8), np.uint64)
+    for own in np.unique(size):
+        at = np.flatnonzero(size == own)
+        parts = np.frombuffer(b"".join(bitmaps.take(pa.array(at)).to_pylist()), np.uint64).reshape(len(at), -1, width // 8)
+        rows[at] = np.bitwise_or.reduce(parts, axis=1)
+    return rows
+
+
 def _texts(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
 
@@ -141,25 +153,29 @@ def most_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray)
     return 100 * most / (n_a + n_b - most)
 
 
-def _words64(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+def _possible_pairs(batch: pa.RecordBatch, percent: int) -> np.ndarray:
+    n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+    a, b, possible = batch.column("bits_a"), batch.column("bits_b"), np.zeros(len(batch), bool)
+    width = np.minimum(pc.binary_length(a).to_numpy(), pc.binary_length(b).to_numpy())
+    for common in np.unique(width):
+        at = np.flatnonzero(width == common)
+        rows = (folded(x.take(pa.array(at)), int(common)) for x in (a, b))
+        possible[at] = most_similar(*rows, n_a[at], n_b[at]) >= percent
+    return possible
 
 
 def _possible(percent: int):
     def run(batches):
         for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            kept = most_similar(_words64(batch.column("bits_a")), _words64(batch.column("bits_b")), n_a, n_b) >= percent
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+            yield batch.select(["a", "b"]).filter(pa.array(_possible_pairs(batch, percent)))
     return run
 
 
 def _verify(percent: int):
     def run(batches):
         for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            linked = most_similar(_words64(batch.column("bits_a")), _words64(batch.column("bits_b")), n_a, n_b) >= percent
-            for i in np.flatnonzero(linked):
+            linked = np.zeros(len(batch), bool)
+            for i in range(len(batch)):
                 a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("shingles_a", "shingles_b"))
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked[i] = 100 * both >= percent * (len(a) + len(b) - both)
@@ -167,6 +183,24 @@ def _verify(percent: int):
     return run
 
 
+class Bitmaps:
+    """Bitmaps of a task's sets, at the size that the sets of a tile have in common."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        self.column = column.combine_chunks()
+        self.width, self.rows = pc.binary_length(self.column).to_numpy(), {}
+
+    def common(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of this size, and where each set's row stands."""
+        width = int(min(self.width[left].min(), self.width[right].min()))
+        if width not in self.rows:
+            at = np.flatnonzero(self.width >= width)
+            place = np.zeros(len(self.width), np.int64)
+            place[at] = np.arange(len(at))
+            self.rows[width] = folded(self.column.take(pa.array(at)), width), place
+        return self.rows[width]
+
+
 def _tiles(rows: pa.Table, ids: np.ndarray):
     """Every different tile of a task, as the sets (by their place in `ids`) on its left and right side."""
     rows = rows.sort_by("key")
@@ -177,7 +211,8 @@ def _tiles(rows: pa.Table, ids: np.ndarray):
         sides = tuple(np.sort(of[start:end][side[start:end]]) for side in (left, right))
         if (name := (sides[0].tobytes(), sides[1].tobytes())) not in seen:
             seen.add(name)
-            yield sides
+            if len(sides[0]) and len(sides[1]):
+                yield sides
 
 
 def _still_apart(percent: int, every: bool):
@@ -186,11 +221,12 @@ def _still_apart(percent: int, every: bool):
     def run(rows: pa.Table, sets: pa.Table) -> pa.Table:
         sets = sets.sort_by("id")
         ids, group, n = (sets.column(c).to_numpy() for c in ("id", "group", "size"))
-        bits, found = _words64(sets.column("bits")), [np.zeros((2, 0), np.int64)]
+        bitmaps, found = Bitmaps(sets.column("bits")), [np.zeros((2, 0), np.int64)]
         for left, right in _tiles(rows, ids):
+            bits, at = bitmaps.common(left, right)
             for i in left:
                 j = right[group[right] != group[i]]
-                bound = most_similar(bits[i], bits[j], n[i], n[j])
+                bound = most_similar(bits[at[i]], bits[at[j]], n[i], n[j])
                 j = j[(bound >= percent) & (every | (np.arange(len(j)) == bound.argmax()))] if len(j) else j
                 found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
         a, b = np.unique(np.concatenate(found, 1), axis=1)
@@ -203,12 +239,13 @@ def _has_partner(percent: int):
     def run(rows: pa.Table, sets: pa.Table) -> pa.Table:
         sets = sets.sort_by("id")
         ids, n = (sets.column(c).to_numpy() for c in ("id", "size"))
-        asks, bits = sets.column("asks").to_numpy(zero_copy_only=False).copy(), _words64(sets.column("bits"))
+        asks, bitmaps = sets.column("asks").to_numpy(zero_copy_only=False).copy(), Bitmaps(sets.column("bits"))
         found = np.zeros(len(ids), bool)
         for left, right in _tiles(rows, ids):
+            bits, at = bitmaps.common(left, right)
             for i in left[asks[left]]:
                 j = right[right != i]
-                if (most_similar(bits[i], bits[j], n[i], n[j]) >= percent).any():
+                if (most_similar(bits[at[i]], bits[at[j]], n[i], n[j]) >= percent).any():
                     asks[i], found[i] = False, True
         return pa.table({"set_id": ids[found]})
     return run
@@ -274,7 +311,8 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
         .union(nameless.join(wanted.where("doc_id IS NULL").select("set_id"), "set_id", "left_semi")).dropDuplicates(["set_id"]))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return materialise(beside(pairs, sets, "n", "bits", "shingles").mapInArrow(_verify(percent), "a long, b long"))
+        likely = materialise(beside(pairs, sets, "n", "bits").mapInArrow(_possible(percent), "a long, b long"))
+        return materialise(beside(likely, sets, "shingles").mapInArrow(_verify(percent), "a long, b long"))
 
     linked = links(first)
     every = False
