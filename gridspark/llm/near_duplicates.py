@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.common import block_tiles, components, discard, materialise, mix64, table
 
 WIDTH, PERCENT = 4, 85
-BITMAP_BITS = 4096  # at least; larger sets have the power of two from twice their size on
+BITMAP_BITS = 512  # at least; larger sets have the power of two from twice their size on
 BLOCK = 1024  # members of a tile that one task compares with as many others
 TASK_ROWS = 1 << 15  # members of tiles that one task takes, about
 TASK_WORDS = 500_000  # distinct words that a task remembers before it starts anew
