@@ -153,13 +153,17 @@ def estimate_bus_load(nodes: DataFrame, feeders: DataFrame, factors: DataFrame,
     )
 
 
+def heat_load(storage_kw: Column, p: EstimationParams = EstimationParams()) -> Column:
+    """Net load as a declared heat event would raise it, with what the bus's battery does."""
+    return F.col("net_load_kw") * F.col("heat_scenario_mult") + p.heat_storage_sign * storage_kw
+
+
 def scenario_columns(panel: DataFrame, p: EstimationParams = EstimationParams()) -> DataFrame:
     """2030 EV and heat-event load variants of each bus-hour."""
     return panel.withColumns(
         {
             "net_load_2030_kw": F.col("net_load_kw") + F.col("ev_load_2030_kw") - F.col("ev_charging_kw"),
-            "net_load_heatdome_kw": F.col("net_load_kw") * F.col("heat_scenario_mult")
-            + p.heat_storage_sign * F.col("storage_net_kw"),
+            "net_load_heatdome_kw": heat_load(F.col("storage_net_kw"), p),
         }
     )
 

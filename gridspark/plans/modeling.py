@@ -13,7 +13,7 @@ from gridspark.operators import forecasting as fx
 from gridspark.operators import graph
 from gridspark.operators import scenarios as sc
 from gridspark.operators import timeseries as ts_ops
-from gridspark.operators.evaluation import forecast_metrics, pinball_loss, plausibility_penalties
+from gridspark.operators.evaluation import forecast_metrics
 from gridspark.plans import ingest
 from gridspark.plans.estimation import ev_load as ev_load_job
 from gridspark.plans.network import load_network
@@ -22,7 +22,6 @@ from gridspark.session import cut_lineage
 from gridspark.sources import tables
 
 POINT_TARGETS = ("net_load_kw", "thermal_pct")
-QUANTILE_TARGETS = ("net_load_kw", "thermal_pct", "net_load_heatdome_kw")
 
 
 def scenario_inputs(spark: SparkSession, root: str, span: Span = Span()) -> DataFrame:
@@ -88,14 +87,13 @@ def model_panel(spark: SparkSession, root: str, span: Span = Span(), split: Spli
         .join(flags, ["feeder_id", "bus_name"], "left")
         .join(nbr, ["feeder_id", "bus_name", "ts"], "left")
         .withColumn("ev_charging_kw", F.when(F.col("is_ev_bus") == 1, F.col("_ev")).otherwise(F.lit(0.0)))
-        .withColumn("net_load_heatdome_kw", F.col("net_load_kw") * F.col("heat_scenario_mult"))
     )
     df = ts_ops.calendar_features(df.drop("hour"))
     df = df.withColumn("is_duck_curve_window", F.col("is_evening"))
     return ts_ops.assign_split(df, "ts", split)
 
 
-def _samples(panel: DataFrame, targets=QUANTILE_TARGETS) -> DataFrame:
+def _samples(panel: DataFrame, targets=POINT_TARGETS) -> DataFrame:
     return fx.samples(fx.hourly_features(panel), targets).withColumn("scenario", F.lit("baseline"))
 
 
@@ -129,30 +127,6 @@ def batch_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fx.predict(fitted, test, POINT_TARGETS).withColumn("split", F.lit("test"))
 
 
-def train_quantile_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """P10/P50/P90 forecasts of net load, thermal and heat load: point forecasts plus validation
-    residual quantiles per bus, step and target, scored on test with pinball loss, coverage and
-    plausibility penalties (one row per target)."""
-    _, rows, fitted = _fitted(spark, root, QUANTILE_TARGETS)
-    fc = fx.predict(fitted, rows.where(F.col("origin_split").isin("val", "test")), QUANTILE_TARGETS)
-    fc = fc.withColumn("e", F.col("actual") - F.col("prediction"))
-    keys = ["feeder_id", "bus_name", "step", "target"]
-    res = fc.where(F.col("origin_split") == "val").where(F.col("e").isNotNull()).groupBy(*keys).agg(
-        F.percentile("e", [0.1, 0.5, 0.9]).alias("_r")
-    )
-    q = fc.where(F.col("origin_split") == "test").join(res, keys, "left").select(
-        F.lit(0).cast("long").alias("run_id"), F.lit("quantile").alias("model"), F.lit("baseline").alias("scenario"),
-        "feeder_id", "bus_name", "origin", "step", "target", F.lit("test").alias("split"), "actual", "prediction",
-        *[(F.col("prediction") + F.col("_r")[i]).alias(n) for i, n in enumerate(("p10", "p50", "p90"))],
-    ).where(F.col("actual").isNotNull())
-    loss = pinball_loss(q)
-    cov = q.where(F.col("p10").isNotNull()).groupBy("target").agg(
-        (100.0 * F.avg(((F.col("p10") <= F.col("actual")) & (F.col("actual") <= F.col("p90"))).cast("double"))).alias("coverage_pct")
-    )
-    pen = plausibility_penalties(q)
-    return loss.join(cov, "target", "left").join(pen, "target", "left")
-
-
 def feature_importance(spark: SparkSession, root: str, target: str = "net_load_kw") -> DataFrame:
     """Rise in validation MSE when each input is replaced by its training mean."""
     _, rows, fitted = _fitted(spark, root, (target,))
