@@ -50,32 +50,36 @@ TEMPLATES = (
 )
 
 
-def _starts(word: str, offset: int) -> Column:
-    """Where a phrase would begin that has the word at this offset."""
-    return F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["at"] - offset)
-
-
-def _stands(word: str, at: Column) -> Column:
-    return F.exists("hits", lambda h: (h["at"] == at) & (h["word"] == word))
+def _stands(near: Column, word: str, at: Column) -> Column:
+    return F.exists(near, lambda h: (h["at"] == at) & (h["word"] == word))
 
 
 def _places(template: Template, weights: dict[str, float]) -> Column:
-    """Where the template's phrase stands, with the weighted share of the template's words around it."""
+    """Where the template's phrase stands, with the weighted share of the template's words around it.
+
+    The phrase is looked up by its rarest word; only licence words within the template's length of it are compared, so
+    the time grows with the text's length, however often the phrase occurs."""
     phrase, words = template.phrase.split(), template.text.split()
     lead = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
     rare_first = sorted(range(len(phrase)), key=lambda i: -weights[phrase[i]])
-    starts = [_starts(phrase[i], i) for i in rare_first]
-    total = sum(weights[w] for w in words)
+    rare, total = rare_first[0], sum(weights[w] for w in words)
+    before, after = lead + rare, len(words) - lead - rare - 1
+
+    def candidate(h: Column, i: Column) -> Column:
+        first = F.greatest(i + 1 - before, F.lit(1))
+        near = F.slice("hits", first, i + 2 + after - first)
+        return F.when(h["word"] == phrase[rare], F.struct((h["at"] - rare).alias("start"), near.alias("near")))
 
-    def share(start: Column) -> Column:
-        here = [F.when(_stands(w, start - lead + i), weights[w]).otherwise(0.0) for i, w in enumerate(words)]
+    def share(c: Column) -> Column:
+        here = [F.when(_stands(c["near"], w, c["start"] - lead + i), weights[w]).otherwise(0.0) for i, w in enumerate(words)]
         return F.least(reduce(Column.__add__, here) / total, F.lit(1.0))
 
-    found = F.transform(reduce(F.array_intersect, starts), lambda start: F.struct(
-        start.cast("long").alias("start"), F.lit(len(phrase)).alias("words"), F.lit(template.label).alias("label"),
-        F.lit(template.base).alias("base"), share(start).alias("score")))
+    whole = lambda c: reduce(Column.__and__, (_stands(c["near"], phrase[i], c["start"] + i) for i in rare_first[1:]))
+    found = F.transform(F.filter(F.array_compact(F.transform("hits", candidate)), whole), lambda c: F.struct(
+        c["start"].cast("long").alias("start"), F.lit(len(phrase)).alias("words"), F.lit(template.label).alias("label"),
+        F.lit(template.base).alias("base"), share(c).alias("score")))
     none = F.array().cast("array<struct<start:bigint,words:int,label:string,base:boolean,score:double>>")
-    return F.when(F.exists("hits", lambda h: h["word"] == phrase[rare_first[0]]), found).otherwise(none)
+    return F.when(F.exists("hits", lambda h: h["word"] == phrase[rare]), found).otherwise(none)
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
