@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.config import ScenarioParams, SplitParams, Span
+from gridspark.functions.timeutil import add_hours
 from gridspark.operators import estimation as est
 from gridspark.operators import forecasting as fx
-from gridspark.operators import graph
+from gridspark.operators import graph, lookback
 from gridspark.operators import scenarios as sc
 from gridspark.operators import timeseries as ts_ops
 from gridspark.operators.evaluation import forecast_metrics
@@ -18,7 +20,7 @@ from gridspark.plans import ingest
 from gridspark.plans.estimation import ev_load as ev_load_job
 from gridspark.plans.network import load_network
 from gridspark.plans.panel import load_panel, site_hours
-from gridspark.session import cut_lineage
+from gridspark.session import cut_lineage, run_folder
 from gridspark.sources import tables
 
 POINT_TARGETS = ("net_load_kw", "thermal_pct")
@@ -97,18 +99,23 @@ def _samples(panel: DataFrame, targets=POINT_TARGETS) -> DataFrame:
     return fx.samples(fx.hourly_features(panel), targets).withColumn("scenario", F.lit("baseline"))
 
 
-def train_point_forecaster(spark: SparkSession, root: str, out_dir: str | None = None,
-                           targets: tuple[str, ...] = POINT_TARGETS) -> DataFrame:
-    """Fit candidate forecasters of net load and thermal loading on train origins; keep the one
-    with the lowest validation loss per target. With out_dir, save the selected pipelines."""
-    rows = cut_lineage(_samples(cut_lineage(model_panel(spark, root))))
-    train = rows.where(F.col("origin_split") == "train")
-    val = rows.where(F.col("origin_split") == "val")
-    fitted = fx.fit_forecaster(train, val, targets)
-    if out_dir:
-        for target, model in fitted.models.items():
-            model.write().overwrite().save(os.path.join(out_dir, target))
-    return fitted.candidates
+def _origins(spark: SparkSession, root: str) -> DataFrame:
+    """One row per target, bus and origin with the day before of the bus and its neighbours, and the day ahead."""
+    panel = cut_lineage(ts_ops.assign_split(load_panel(spark, root)).select("feeder_id", "bus_name", "ts", "split", *POINT_TARGETS))
+    near = lookback.neighbour_means(panel, load_network(spark, root).edges, list(POINT_TARGETS))
+    panel = cut_lineage(panel.join(near, ["feeder_id", "bus_name", "ts"], "left"))
+    return reduce(DataFrame.unionByName, [lookback.origin_rows(panel, target) for target in POINT_TARGETS])
+
+
+def train_point_forecaster(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit candidate forecasters of net load and thermal loading on the last day of each bus and its neighbours.
+
+    Saves the one with the lowest validation error per target in `out_dir`, or in a folder of this run, and
+    returns all candidates with their errors."""
+    model = lookback.fit_lookback(cut_lineage(_origins(spark, root).where("split <> 'test'")))
+    model.save(spark, out_dir or run_folder(spark, "point_forecaster"))
+    rows = [(t, r, model.errors.get((t, r)), r == model.best(t)) for t in model.weights for r in model.weights[t]]
+    return spark.createDataFrame(rows, "target string, ridge double, val_mae double, selected boolean")
 
 
 def _fitted(spark: SparkSession, root: str, targets=POINT_TARGETS):
@@ -120,11 +127,16 @@ def _fitted(spark: SparkSession, root: str, targets=POINT_TARGETS):
     return panel, rows, fitted
 
 
-def batch_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Every test origin, step, bus and target scored by the selected forecaster, beside actuals."""
-    _, rows, fitted = _fitted(spark, root)
-    test = rows.where(F.col("origin_split") == "test")
-    return fx.predict(fitted, test, POINT_TARGETS).withColumn("split", F.lit("test"))
+def batch_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """The 24 hours after every test origin of each bus and target, in kW and percent, beside actuals.
+
+    Scores with the forecaster saved in `model_dir`; without a folder, one is trained and saved in a new one first."""
+    rows = cut_lineage(_origins(spark, root))
+    if model_dir is None:
+        model_dir = run_folder(spark, "point_forecaster")
+        lookback.fit_lookback(rows).save(spark, model_dir)
+    scored = lookback.LookbackForecaster.load(spark, model_dir).predict(rows.where("split = 'test'"))
+    return scored.withColumn("target_ts", add_hours(F.col("origin"), F.col("step")))
 
 
 def feature_importance(spark: SparkSession, root: str, target: str = "net_load_kw") -> DataFrame:
