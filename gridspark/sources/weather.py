@@ -61,7 +61,7 @@ class WeatherIngest:
 def ingest_weather(weather_obs: DataFrame, sites: DataFrame) -> WeatherIngest:
     """Hourly temperature and irradiance per site, plus the reports that do not parse."""
     parsed = read_weather_obs(weather_obs)
-    bad = ~F.col("tmp").rlike(TMP_PATTERN) | F.try_to_timestamp(
+    bad = ~F.coalesce(F.col("tmp").rlike(TMP_PATTERN), F.lit(False)) | F.try_to_timestamp(
         F.col("obs_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss")
     ).isNull()
     quarantine = weather_obs.dropDuplicates(["obs_id"]).where(bad)

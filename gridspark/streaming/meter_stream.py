@@ -1,14 +1,15 @@
 """Streaming hourly bus load from meter readings as they land, corrections included.
 
 A reading counts once per (meter_id, meter_ts): the copy received last. Because a later
-correction must replace a value already folded into an hourly mean, the operator keeps,
-per bus and day, the current reading of each meter interval in Structured Streaming state
-(`applyInPandasWithState`) and re-emits the means of the hours that new readings fall in.
-State per bus-day is bounded by the meters and intervals of one day. On a stream with an
+correction must replace a value already counted, and may move it to another bus, the operator
+keeps, per meter and day, the current reading of each interval in Structured Streaming state
+(`applyInPandasWithState`) and emits what the meter now adds to each bus in the hours that new
+readings fall in; a bus that loses its readings gets a row without any.
+State per meter-day is bounded by the intervals of one day. On a stream with an
 event-time watermark (the allowed lateness, longer than the month readings may arrive late)
 a day's state is dropped once no reading can reach it any more, so the state store does not
-grow with the stream's history. Output rows are updates keyed by bus-hour; the sink keeps
-the latest per key.
+grow with the stream's history. Output rows are updates keyed by meter, bus and hour; the
+hourly load of a bus comes from the latest row per key.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ from gridspark.sources.tables import normalise_bus
 
 OUTPUT_SCHEMA = T.StructType(
     [
+        T.StructField("meter_id", T.StringType()),
         T.StructField("feeder_id", T.StringType()),
         T.StructField("bus_name", T.StringType()),
         T.StructField("hour_ts", T.TimestampNTZType()),
-        T.StructField("load_kw", T.DoubleType()),
+        T.StructField("sum_kw", T.DoubleType()),
         T.StructField("n_readings", T.LongType()),
     ]
 )
@@ -39,7 +41,8 @@ OUTPUT_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("hour", T.ArrayType(T.IntegerType())),
-        T.StructField("meter_id", T.ArrayType(T.StringType())),
+        T.StructField("feeder_id", T.ArrayType(T.StringType())),
+        T.StructField("bus_name", T.ArrayType(T.StringType())),
         T.StructField("meter_ts", T.ArrayType(T.LongType())),
         T.StructField("received_at", T.ArrayType(T.LongType())),
         T.StructField("reading_id", T.ArrayType(T.LongType())),
@@ -68,10 +71,10 @@ def prepare(readings: DataFrame) -> DataFrame:
 
 def fold_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
              lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    """Merge new readings of one bus and day into its state and emit the current mean of their hours.
+    """Merge new readings of one meter and day into its state and emit the sums of their hours per bus.
 
     With a lateness, the state expires when the watermark passes the day's end plus the
-    lateness; an expired day has already emitted its final means and emits nothing more."""
+    lateness; an expired day has already emitted its final sums and emits nothing more."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -80,20 +83,24 @@ def fold_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     if state.exists:
         parts.append(pd.DataFrame(dict(zip(STATE_COLS, map(list, state.get), strict=True))))
     rows = pd.concat(parts, ignore_index=True)
-    rows = rows.sort_values(["received_at", "reading_id"]).drop_duplicates(["meter_id", "meter_ts"], keep="last")
+    place = ["feeder_id", "bus_name", "hour"]
+    places = rows.loc[rows["hour"].isin(changed), place].drop_duplicates()
+    rows = rows.sort_values(["received_at", "reading_id"]).drop_duplicates("meter_ts", keep="last")
     state.update(tuple(rows[c].tolist() for c in STATE_COLS))
-    feeder_id, bus_name, day = key
+    meter_id, day = key
     start = pd.Timestamp(day)
     if lateness_ms is not None:
         state.setTimeoutTimestamp(start.value // 1_000_000 + 86_400_000 + lateness_ms)
-    hours = rows[rows["hour"].isin(changed)].groupby("hour")["kw"].agg(["mean", "size"])
+    sums = rows.groupby(place, dropna=False)["kw"].agg(["sum", "size"]).reset_index()
+    hours = places.merge(sums, on=place, how="left").fillna({"sum": 0.0, "size": 0})
     yield pd.DataFrame(
         {
-            "feeder_id": feeder_id,
-            "bus_name": bus_name,
-            "hour_ts": start + pd.to_timedelta(hours.index, unit="h"),
-            "load_kw": hours["mean"].to_numpy(),
-            "n_readings": hours["size"].to_numpy(),
+            "meter_id": meter_id,
+            "feeder_id": hours["feeder_id"],
+            "bus_name": hours["bus_name"],
+            "hour_ts": start + pd.to_timedelta(hours["hour"], unit="h"),
+            "sum_kw": hours["sum"],
+            "n_readings": hours["size"].astype("int64"),
         }
     )
 
@@ -105,7 +112,7 @@ def _milliseconds(interval: str) -> int:
 
 
 def hourly_load_updates(readings: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming (or batch) DataFrame of bus-hour updates: the current mean after each change.
+    """Streaming (or batch) DataFrame of updates: what each meter adds to a bus and hour after each change.
 
     On a stream, `lateness` ("<n> days|hours|minutes|seconds") sets the event-time watermark
     on the reading's hour; rows older than the watermark are dropped and expired days leave
@@ -117,13 +124,14 @@ def hourly_load_updates(readings: DataFrame, lateness: str | None = None) -> Dat
     else:
         prepared = prepared.withColumn("event_ts", F.col("hour_ts").cast("timestamp")).withWatermark("event_ts", lateness)
         fold, timeout = partial(fold_day, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
-    return prepared.groupBy("feeder_id", "bus_name", "day").applyInPandasWithState(
+    return prepared.groupBy("meter_id", "day").applyInPandasWithState(
         fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
 
 
-def latest_per_key(updates: DataFrame) -> DataFrame:
-    """Collapse an update log (with a batch_id column) to the latest row per bus-hour."""
+def hourly_load(updates: DataFrame) -> DataFrame:
+    """Hourly mean load per bus from an update log (with a batch_id column)."""
     keys = ["feeder_id", "bus_name", "hour_ts"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct("load_kw", "n_readings"), F.col("batch_id")).alias("r"))
-    return latest.select(*keys, "r.load_kw", "r.n_readings")
+    latest = updates.groupBy("meter_id", *keys).agg(F.max_by(F.struct("sum_kw", "n_readings"), F.col("batch_id")).alias("r"))
+    total = latest.where("r.n_readings > 0").groupBy(*keys).agg(F.sum("r.sum_kw").alias("kw"), F.sum("r.n_readings").alias("n_readings"))
+    return total.select(*keys, (F.col("kw") / F.col("n_readings")).alias("load_kw"), "n_readings")

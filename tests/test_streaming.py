@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridspark.plans import ingest, streams
+from gridspark.sources import weather
 from gridspark.streaming import meter_merge
 
 from .frames import differences
@@ -82,6 +83,31 @@ def test_late_readings_count_and_nothing_landed_later_is_lost(spark, tmp_path):
         assert differences(got, ingest.hourly_bus_load(spark, str(root)).select(*got.columns).toPandas()) == []
 
 
+def test_a_correction_may_move_a_reading_to_another_bus(spark, tmp_path):
+    # Readings made up for the test: b1 loses one of two readings, then the other; b3 never keeps one.
+    landing, state = tmp_path / "meter_readings", str(tmp_path / "state")
+    late = T0 + dt.timedelta(days=3)
+    landings = [
+        [(1, "m1", "f", "b1", T0, 15, 10.0, None, "ACT", T0), (2, "m2", "f", "b1", T0, 15, 30.0, None, "ACT", T0)],
+        [(3, "m1", "f", "b3", T0, 15, 11.0, None, "COR", late), (4, "m1", "f", "b2", T0, 15, 12.0, None, "COR", late)],
+        [(5, "m2", "g", "b1", T0, 15, 30.0, None, "COR", late)],
+    ]
+    for rows, want in zip(landings, ({("f", "b1"): 20.0}, {("f", "b1"): 30.0, ("f", "b2"): 12.0}, {("g", "b1"): 30.0, ("f", "b2"): 12.0})):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+        got = streams.stream_hourly_bus_load(spark, str(tmp_path), state)
+        assert {(r.feeder_id, r.bus_name): r.load_kw for r in got.collect()} == want
+        assert differences(got.toPandas(), ingest.hourly_bus_load(spark, str(tmp_path)).select(*got.columns).toPandas()) == []
+
+
+def test_reports_without_temperature_are_set_aside(spark):
+    obs = spark.createDataFrame(
+        [(1, "s", "2024-06-05T14:51:00", "FM-15", None, None), (2, "s", "2024-06-05T14:52:00", "FM-16", "+0311,1", None), (3, "s", "soon", "FM-16", "+0311,1", None)],
+        "obs_id long, station_id string, obs_date string, report_type string, tmp string, ghi_wm2 double")
+    run = weather.ingest_weather(obs, spark.createDataFrame([("x", "s")], "site_id string, station_id string"))
+    assert sorted(r.obs_id for r in run.quarantine.collect()) == [1, 3]
+    assert [(r.site_id, r.n_obs) for r in run.hourly.collect()] == [("x", 1)]
+
+
 def test_merge_is_idempotent_and_equals_a_full_rebuild(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.001")
     readings = spark.read.parquet(os.path.join(root, "meter_readings.parquet"))
