@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.config import PlanningParams
+from gridspark.config import PlanningParams, Span
+from gridspark.functions.timeutil import ts_lit
 from gridspark.operators import planning as pl
 from gridspark.operators import timeseries as ts_ops
 from gridspark.plans.network import load_network
 from gridspark.plans.network import NETWORK_CTE
-from gridspark.plans.panel import PANEL_CTE, load_panel
+from gridspark.plans.panel import PANEL_CTE, build_panel, load_panel, ratings, site_hours
 from gridspark.session import cut_lineage
+from gridspark.sources import meters, tables
+
+PEAK_HOUR = 18  # of the evening peak that the snapshot shows
 
 
 def _aggs(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +105,12 @@ def focus_totals(spark: SparkSession, root: str, day: dt.date = PlanningParams()
 
 
 def peak_snapshot(spark: SparkSession, root: str, day: dt.date = PlanningParams().focus_day) -> DataFrame:
-    return pl.peak_snapshot(load_panel(spark, root), day)
+    """Loading of the metered buses at the focus day's evening peak. Only that hour's readings are read."""
+    at = dt.datetime.combine(day, dt.time(PEAK_HOUR))
+    readings = tables.meter_readings(spark, root).where((F.col("meter_ts") >= ts_lit(at)) & (F.col("meter_ts") < ts_lit(at + dt.timedelta(hours=1))))
+    hour = Span(at, at)
+    panel = build_panel(meters.hourly_bus_load(readings), tables.feeders(spark, root), site_hours(spark, root, hour), ratings(spark, root), hour)
+    return pl.peak_snapshot(panel, day, PEAK_HOUR)
 
 
 def heat_event_daily(spark: SparkSession, root: str) -> DataFrame:
