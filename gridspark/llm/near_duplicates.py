@@ -1,15 +1,17 @@
 """Exact Jaccard join of documents on word shingles.
 
-Every document's shingle hashes are cut into as many ranges as two similar documents of its size
-may differ in, plus one: similar documents then agree in all shingles of some range, however often
-single shingles occur elsewhere. The hash of a range, with its band of sizes, names a tile. Within
-tiles, hashed bitmaps bound the overlap from above by their bit counts, and pairs that stay possible
-are decided by intersecting the sorted shingle arrays. Groups need no more links than connect them,
-so a tile first compares its members with one of them, and then only those still apart.
+Every document's shingle hashes are cut into more ranges than two similar documents of its size may
+differ in: similar documents then agree in all shingles of several ranges. The hash of a range, with its
+band of sizes, names a tile. As several ranges must agree, every set leaves as many of its tiles as it
+can spare, the most crowded ones first: a passage that very many documents share brings them together in
+none. Within tiles, hashed bitmaps bound the overlap from above by their bit counts, and pairs that stay
+possible are decided by intersecting the sorted shingle arrays. Groups need no more links than connect
+them, so a tile first compares its members with one of them, and then only those still apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence, Sized
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +27,8 @@ WIDTH, PERCENT = 4, 85
 BITMAP_BITS = 512  # at least; larger sets have the power of two from twice their size on
 BLOCK = 1024  # members of a tile that one task compares with as many others
 TASK_ROWS = 1 << 15  # members of tiles that one task takes, about
+FULL_ROWS = 1 << 12  # the same where members come with all their shingles
+SPARE = 1 << 32  # a limit is a band times this, plus the number of tiles that a set can spare in the band
 TASK_WORDS = 500_000  # distinct words that a task remembers before it starts anew
 
 
@@ -50,35 +54,41 @@ class WordHashes(dict):
 
 
 @lru_cache(maxsize=16)
-def size_bands(percent: int, most: int = 2**31) -> list[tuple[int, int, int]]:
-    """Overlapping bands of set sizes and the ranges each uses: two sets of at least this similarity
-    lie in a common band."""
+def size_bands(percent: int, most: int = 2**31) -> list[tuple[int, int, int, int]]:
+    """Overlapping bands of set sizes, from `low` to `high`, with the `low` of the next band and the ranges that
+    each uses: two sets of at least this similarity meet in the last band that holds the smaller one."""
     bands, low = [], 1
     while low < most:
         high = -(-low * 100**3 // percent**3)
-        apart = (100 - percent) * 2 * high // (100 + percent)
-        bands.append((low, high, apart + 1 + apart // 32))
-        low = max(low + 1, -(-(high + 1) * percent // 100))
+        after = max(low + 1, -(-(high + 1) * percent // 100))
+        apart = (100 - percent) * (after - 1 + high) // (100 + percent)
+        bands.append((low, high, after, apart + 1 + apart // 8))
+        low = after
     return bands
 
 
-def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash for every range of a set in each of its size bands."""
-    out = []
-    for band, (low, high, ranges) in enumerate(size_bands(percent)):
-        if low > len(shingles):
+def range_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For each size band of a set, its limit and a hash for every range.
+
+    Empty ranges count as the most crowded tiles, so they are spared first and seldom need a hash."""
+    out, n = [], len(shingles)
+    for band, (low, high, after, ranges) in enumerate(size_bands(percent)):
+        if low > n:
             break
-        if high < len(shingles):
+        largest = min(high, 100 * n // percent) if n < after else after - 1  # partner to be met in this band
+        if high < n or 100 * largest < percent * n:
             continue
+        spare = ranges - (100 - percent) * (n + largest) // (100 + percent) - 1
         part = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mix64(shingles, 1), first)
-        out.append(mix64(sums + part[first] * np.uint64(0x9E3779B97F4A7C15), band + 2))
-        apart = (100 - percent) * 2 * high // (100 + percent)
-        if ranges - len(first) >= ranges - apart:  # so many are empty that two sets may agree in empty ones only
-            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), part[first])
-            out.append(mix64(empty, band + 2))
-    return np.concatenate(out)
+        keys = mix64(sums + part[first] * np.uint64(0x9E3779B97F4A7C15), band + 2)
+        empty = ranges - len(first)
+        if empty > spare:
+            left = np.setdiff1d(np.arange(ranges, dtype=np.uint64), part[first])[spare:]
+            keys = np.concatenate([keys, mix64(left, band + 2)])
+        out.append((band * SPARE + max(0, spare - empty), keys))
+    return out
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -107,24 +117,30 @@ def _texts(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
 
 
+def _lists(parts: Sequence[Sized], values: pa.Array) -> pa.ListArray:
+    """The values as one list for each part, as long as the part."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), values)
+
+
 def _signatures(width: int, percent: int):
-    """Size, set hash, range keys and bitmap of every document; a task gives the last two of equal sets once."""
+    """Size, set hash, tiles by band and bitmap of every document; a task gives the last two of equal sets once."""
     def run(batches):
         words, seen = WordHashes(), set()
         for batch in batches:
-            n, sets, keys, bits = [], [], [], []
+            n, sets, tiles, bits = [], [], [], []
             for text in _texts(batch.column(1)):
                 shingles = words.shingles(text, width)
                 n.append(len(shingles))
                 sets.append(_set_id(shingles) if n[-1] else None)
                 new = n[-1] and sets[-1] not in seen
-                keys.append(range_keys(shingles, percent).view(np.int64) if new else np.zeros(0, np.int64))
+                tiles.append(range_keys(shingles, percent) if new else [])
                 bits.append(bitmap(shingles) if new else None)
                 seen.add(sets[-1])
-            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-            keys = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), keys, pa.array(bits, pa.binary())],
-                                             ["doc_id", "n_shingles", "set_id", "keys", "bits"])
+            limits, keys = zip(*(band for bands in tiles for band in bands), strict=True) if any(tiles) else ((), ())
+            keys = _lists(keys, pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))
+            tiles = _lists(tiles, pa.StructArray.from_arrays([pa.array(limits, pa.int64()), keys], ["limit", "keys"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), tiles, pa.array(bits, pa.binary())],
+                                             ["doc_id", "n_shingles", "set_id", "tiles", "bits"])
     return run
 
 
@@ -171,14 +187,18 @@ def _possible(percent: int):
     return run
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _verify(percent: int):
     def run(batches):
         for batch in batches:
             linked = np.zeros(len(batch), bool)
             for i in range(len(batch)):
                 a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("shingles_a", "shingles_b"))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked[i] = 100 * both >= percent * (len(a) + len(b) - both)
+                linked[i] = similar(a, b, percent)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
     return run
 
@@ -215,51 +235,54 @@ def _tiles(rows: pa.Table, ids: np.ndarray):
                 yield sides
 
 
-def _still_apart(percent: int, every: bool):
-    """Pairs of different groups in one tile that the bitmaps leave possible: every one, or each
-    member's most promising one."""
+def _has_partner(percent: int):
+    """Members that the bitmaps leave a possible partner of another group in the tile, of those that ask for one."""
     def run(rows: pa.Table, sets: pa.Table) -> pa.Table:
         sets = sets.sort_by("id")
         ids, group, n = (sets.column(c).to_numpy() for c in ("id", "group", "size"))
-        bitmaps, found = Bitmaps(sets.column("bits")), [np.zeros((2, 0), np.int64)]
+        asks, bitmaps = sets.column("asks").to_numpy(zero_copy_only=False).copy(), Bitmaps(sets.column("bits"))
+        found = np.zeros(len(ids), bool)
         for left, right in _tiles(rows, ids):
             bits, at = bitmaps.common(left, right)
-            for i in left:
+            for i in left[asks[left]]:
                 j = right[group[right] != group[i]]
-                bound = most_similar(bits[at[i]], bits[at[j]], n[i], n[j])
-                j = j[(bound >= percent) & (every | (np.arange(len(j)) == bound.argmax()))] if len(j) else j
-                found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
-        a, b = np.unique(np.concatenate(found, 1), axis=1)
-        return pa.table({"a": a, "b": b})
+                if (most_similar(bits[at[i]], bits[at[j]], n[i], n[j]) >= percent).any():
+                    asks[i], found[i] = False, True
+        return pa.table({"set_id": ids[found]})
     return run
 
 
-def _has_partner(percent: int):
-    """Members that the bitmaps leave a possible partner in the tile, of those not known to have one."""
+def _connect(percent: int):
+    """Links between similar sets of different groups: as many as connect the groups that meet in a task."""
     def run(rows: pa.Table, sets: pa.Table) -> pa.Table:
         sets = sets.sort_by("id")
         ids, n = (sets.column(c).to_numpy() for c in ("id", "size"))
-        asks, bitmaps = sets.column("asks").to_numpy(zero_copy_only=False).copy(), Bitmaps(sets.column("bits"))
-        found = np.zeros(len(ids), bool)
+        group, bitmaps, found = sets.column("group").to_numpy().copy(), Bitmaps(sets.column("bits")), []
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets.column("shingles")]
         for left, right in _tiles(rows, ids):
             bits, at = bitmaps.common(left, right)
-            for i in left[asks[left]]:
-                j = right[right != i]
-                if (most_similar(bits[at[i]], bits[at[j]], n[i], n[j]) >= percent).any():
-                    asks[i], found[i] = False, True
-        return pa.table({"set_id": ids[found]})
+            for i in left:
+                j = right[group[right] != group[i]]
+                j = j[most_similar(bits[at[i]], bits[at[j]], n[i], n[j]) >= percent]
+                while len(j):
+                    if similar(shingles[i], shingles[j[0]], percent):
+                        found.append((ids[i], ids[j[0]]))
+                        group[group == group[j[0]]] = group[i]
+                    j = j[1:][group[j[1:]] != group[i]]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
     return run
 
 
-def _compare(members: DataFrame, sets: DataFrame, task, columns: str) -> DataFrame:
+def _compare(members: DataFrame, sets: DataFrame, task, columns: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """Run a comparison of tiles: `members` names the sets of every key, with the smallest one as `first`, `sets` has a
     row for each id. Tiles with the same smallest set go to the same task, which gets every bitmap once."""
     sizes = members.groupBy("key", "first").agg(F.count("*").alias("n"))
-    shares = sizes.groupBy("first").agg(F.ceil(F.sum("n") / TASK_ROWS).alias("shares"))
+    shares = sizes.groupBy("first").agg(F.ceil(F.sum("n") / task_rows).alias("shares"))
     sizes = sizes.join(shares, "first").select("key", "n", F.xxhash64("first", F.pmod(F.xxhash64("key"), F.col("shares"))).alias("beside"))
     members = materialise(members.select("key", F.col("set_id").alias("id")).join(sizes, "key"))
     tile = ["large", "part", "i", "j"]
-    tiles = block_tiles(members, "key", BLOCK, 1 + members.count() * 2 // TASK_ROWS, "beside").select("key", "id", *tile, "as_left", "as_right")
+    tiles = block_tiles(members, "key", BLOCK, 1 + members.count() * 2 // task_rows, "beside").select("key", "id", *tile, "as_left", "as_right")
     needed = tiles.select(*tile, "id").distinct().toDF(*tile, "id").join(sets, "id")
     return tiles.groupBy(*tile).cogroup(needed.groupBy(*tile)).applyInArrow(task, columns)
 
@@ -273,12 +296,14 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     told apart by 64-bit hashes. Columns other than doc_id and text are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialise(docs.mapInArrow(_signatures(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, bits binary"))
-    keyed = signed.select("set_id", F.explode("keys").alias("key"))
+    signed = materialise(docs.mapInArrow(_signatures(width, percent), "doc_id long, n_shingles long, set_id long, tiles array<struct<limit:long,keys:array<long>>>, bits binary"))
+    keyed = signed.select("set_id", F.inline("tiles")).select("set_id", "limit", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
-    shared = materialise(
-        keyed.select("key", "set_id", F.min("set_id").over(same).alias("first"), F.max("set_id").over(same).alias("last"))
-        .where("first <> last").select("key", "set_id", "first").distinct())
+    ends = F.min("set_id").over(same).alias("first"), F.max("set_id").over(same).alias("last")
+    met = keyed.select("key", "set_id", "limit", *ends, F.count("*").over(same).alias("crowd")).where("first <> last").drop("first", "last").distinct()
+    crowded = F.row_number().over(Window.partitionBy("set_id", "limit").orderBy(F.desc("crowd"), "key"))
+    met = met.select("key", "set_id", (crowded > F.col("limit") % SPARE).alias("stays")).where("stays")
+    shared = materialise(met.select("key", "set_id", *ends).where("first <> last").select("key", "set_id", "first"))
     owners = materialise(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     marks = materialise(
         signed.where("bits IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi")
@@ -298,7 +323,7 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
     known = shared.join(likely.withColumn("known", F.lit(True)), "set_id", "left")
     open_tiles = known.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("known").isNull()).alias("open")).where("n > 2 AND open")
     asking = marks.join(likely.withColumn("known", F.lit(True)), "set_id", "left").select(
-        F.col("set_id").alias("id"), F.col("n").alias("size"), "bits", F.col("known").isNull().alias("asks"))
+        F.col("set_id").alias("id"), F.col("set_id").alias("group"), F.col("n").alias("size"), "bits", F.col("known").isNull().alias("asks"))
     likely = materialise(likely.union(
         _compare(shared.join(open_tiles, "key", "left_semi"), asking, _has_partner(percent), "set_id long")).distinct())
     shared = materialise(shared.join(likely, "set_id", "left_semi"))
@@ -310,30 +335,27 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PE
         docs.join(wanted, "doc_id").select("text", "set_id").mapInArrow(_sets(width), columns)
         .union(nameless.join(wanted.where("doc_id IS NULL").select("set_id"), "set_id", "left_semi")).dropDuplicates(["set_id"]))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        likely = materialise(beside(pairs, sets, "n", "bits").mapInArrow(_possible(percent), "a long, b long"))
-        return materialise(beside(likely, sets, "shingles").mapInArrow(_verify(percent), "a long, b long"))
-
-    linked = links(first)
-    every = False
-    while True:
-        groups = components(linked).withColumnsRenamed({"id": "set_id", "component_id": "group"})
-        grouped = shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-        open_tiles = (
-            grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                                       F.sum(F.xxhash64("set_id") % (1 << 40)).alias("members"))
-            .where("low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))  # equal tiles once
-        )
-        apart = sets.join(groups, "set_id", "left").select(
-            F.col("set_id").alias("id"), F.col("n").alias("size"), "bits", F.coalesce("group", "set_id").alias("group"))
-        members = shared.join(open_tiles, "key", "left_semi")
-        found = links(_compare(members, apart, _still_apart(percent, every), "a long, b long").distinct())
-        # Promising pairs join most groups, a few pairs for each member; when they find nothing more, all that is left is compared.
-        done, every = every, found.isEmpty()
-        linked = linked.union(found)
-        if done:
-            break
-    groups = components(linked).withColumnsRenamed({"id": "set_id", "component_id": "group"})
+    likely = materialise(beside(first, sets, "n", "bits").mapInArrow(_possible(percent), "a long, b long"))
+    linked = materialise(beside(likely, sets, "shingles").mapInArrow(_verify(percent), "a long, b long"))
+
+    def groups_of(linked: DataFrame) -> DataFrame:
+        return components(linked).withColumnsRenamed({"id": "set_id", "component_id": "group"})
+
+    def open_tiles(members: DataFrame) -> DataFrame:
+        """Members of the tiles that hold several groups, with equal tiles once."""
+        tiles = members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                           F.sum(F.xxhash64("set_id") % (1 << 40)).alias("members"))
+        tiles = tiles.where("low <> high").groupBy("n", "members").agg(F.min("key").alias("key"))
+        return members.join(tiles, "key", "left_semi")
+
+    groups = groups_of(linked)
+    apart = sets.join(groups, "set_id", "left").select(
+        F.col("set_id").alias("id"), F.coalesce("group", "set_id").alias("group"), F.col("n").alias("size"), "bits", F.lit(True).alias("asks"), "shingles")
+    members = open_tiles(shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")))
+    # Only sets that may still join another group are compared in full.
+    joins = materialise(_compare(members, apart.drop("shingles"), _has_partner(percent), "set_id long").distinct())
+    members = open_tiles(members.join(joins, "set_id", "left_semi"))
+    groups = groups_of(linked.union(_compare(members, apart.drop("asks"), _connect(percent), "a long, b long", FULL_ROWS)))
     named = owners.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     first = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     found = named.join(first, "group").select("set_id", "component_id")
