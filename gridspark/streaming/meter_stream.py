@@ -2,12 +2,13 @@
 
 A reading counts once per (meter_id, meter_ts): the copy received last. Because a later
 correction must replace a value already counted, and may move it to another bus, the operator
-keeps, per meter and day, the current reading of each interval in Structured Streaming state
+keeps, per meter and month, the current reading of each interval in Structured Streaming state
 (`applyInPandasWithState`) and emits what the meter now adds to each bus in the hours that new
 readings fall in; a bus that loses its readings gets a row without any.
-State per meter-day is bounded by the intervals of one day. On a stream with an
+State per meter-month is bounded by the intervals of one month; with shorter periods most of the time
+goes to starting on the next group. On a stream with an
 event-time watermark (the allowed lateness, longer than the month readings may arrive late)
-a day's state is dropped once no reading can reach it any more, so the state store does not
+a month's state is dropped once no reading can reach it any more, so the state store does not
 grow with the stream's history. Output rows are updates keyed by meter, bus and hour; the
 hourly load of a bus comes from the latest row per key.
 """
@@ -54,13 +55,13 @@ STATE_COLS = STATE_SCHEMA.names
 
 
 def prepare(readings: DataFrame) -> DataFrame:
-    """Usable readings with normalised bus names, the day and hour they count for and integer time columns."""
+    """Usable readings with normalised bus names, the month they count for, their hour in it and integer time columns."""
     return readings.where(usable_kw()).select(
         "feeder_id",
         normalise_bus(F.col("bus_name")).alias("bus_name"),
         floor_hour(F.col("meter_ts")).alias("hour_ts"),
-        F.to_date("meter_ts").alias("day"),
-        F.hour("meter_ts").alias("hour"),
+        F.trunc("meter_ts", "month").alias("month"),
+        ((F.dayofmonth("meter_ts") - 1) * 24 + F.hour("meter_ts")).alias("hour"),
         "meter_id",
         F.unix_micros(F.col("meter_ts").cast("timestamp")).alias("meter_ts"),
         F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_at"),
@@ -69,12 +70,12 @@ def prepare(readings: DataFrame) -> DataFrame:
     )
 
 
-def fold_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-             lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    """Merge new readings of one meter and day into its state and emit the sums of their hours per bus.
+def fold_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+               lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    """Merge new readings of one meter and month into its state and emit the sums of their hours per bus.
 
-    With a lateness, the state expires when the watermark passes the day's end plus the
-    lateness; an expired day has already emitted its final sums and emits nothing more."""
+    With a lateness, the state expires when the watermark passes the month's end plus the
+    lateness; an expired month has already emitted its final sums and emits nothing more."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -87,10 +88,10 @@ def fold_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     places = rows.loc[rows["hour"].isin(changed), place].drop_duplicates()
     rows = rows.sort_values(["received_at", "reading_id"]).drop_duplicates("meter_ts", keep="last")
     state.update(tuple(rows[c].tolist() for c in STATE_COLS))
-    meter_id, day = key
-    start = pd.Timestamp(day)
+    meter_id, month = key
+    start = pd.Timestamp(month)
     if lateness_ms is not None:
-        state.setTimeoutTimestamp(start.value // 1_000_000 + 86_400_000 + lateness_ms)
+        state.setTimeoutTimestamp((start + pd.offsets.MonthBegin()).value // 1_000_000 + lateness_ms)
     sums = rows.groupby(place, dropna=False)["kw"].agg(["sum", "size"]).reset_index()
     hours = places.merge(sums, on=place, how="left").fillna({"sum": 0.0, "size": 0})
     yield pd.DataFrame(
@@ -115,16 +116,16 @@ def hourly_load_updates(readings: DataFrame, lateness: str | None = None) -> Dat
     """Streaming (or batch) DataFrame of updates: what each meter adds to a bus and hour after each change.
 
     On a stream, `lateness` ("<n> days|hours|minutes|seconds") sets the event-time watermark
-    on the reading's hour; rows older than the watermark are dropped and expired days leave
+    on the reading's hour; rows older than the watermark are dropped and expired months leave
     the state store. None, the default, counts readings however late they are and keeps every
-    day's state for the life of the query."""
+    month's state for the life of the query."""
     prepared = prepare(readings)
     if lateness is None or not readings.isStreaming:
-        fold, timeout = fold_day, GroupStateTimeout.NoTimeout
+        fold, timeout = fold_month, GroupStateTimeout.NoTimeout
     else:
         prepared = prepared.withColumn("event_ts", F.col("hour_ts").cast("timestamp")).withWatermark("event_ts", lateness)
-        fold, timeout = partial(fold_day, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
-    return prepared.groupBy("meter_id", "day").applyInPandasWithState(
+        fold, timeout = partial(fold_month, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
+    return prepared.groupBy("meter_id", "month").applyInPandasWithState(
         fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridspark.plans import ingest, streams
 from gridspark.sources import weather
-from gridspark.streaming import meter_merge
+from gridspark.streaming import meter_merge, meter_stream
 
 from .frames import differences
 
@@ -125,3 +125,12 @@ def test_merge_is_idempotent_and_equals_a_full_rebuild(spark, data_root, tmp_pat
     got = table.current().toPandas()
     want = ingest.ingest_meter_readings(spark, root).select(*meter_merge.MERGE_COLUMNS).toPandas()
     assert differences(got, want) == []
+
+
+def test_a_meter_keeps_one_state_for_a_month(spark):
+    rows = [("f1", "b1", "m1", dt.datetime(2024, 7, day, 5), dt.datetime(2024, 8, 1), day, 1.0) for day in (1, 2, 31)]
+    readings = spark.createDataFrame(
+        rows, "feeder_id string, bus_name string, meter_id string, meter_ts timestamp_ntz, received_at timestamp_ntz, reading_id long, kw double")
+    got = meter_stream.prepare(readings).select("meter_id", "month", "hour").collect()
+    assert {(r.meter_id, r.month) for r in got} == {("m1", dt.date(2024, 7, 1))}
+    assert sorted(r.hour for r in got) == [5, 29, 725]
