@@ -33,6 +33,11 @@ def test_forecaster_fitted_on_hours_equals_one_fitted_on_lead_rows(panel):
     for a, b in zip(want, got, strict=True):
         assert a[:2] == b[:2]
         np.testing.assert_allclose([*a.weights, *a[3:]], [*b.weights, *b[3:]], rtol=1e-7, atol=1e-9)
+    model = da.fit(rows)
+    before, after = (sorted(x.collect()) for x in (da.backtest(rows, model), da.backtest_panel(panel, model)))
+    for a, b in zip(before, after, strict=True):
+        assert a[:3] == b[:3]
+        np.testing.assert_allclose(a[3:], b[3:], rtol=1e-9)
 
 
 def test_panel_reads_the_hourly_loads_once_and_fills_every_hour(spark):
