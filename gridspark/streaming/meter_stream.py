@@ -18,7 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,37 +41,44 @@ OUTPUT_SCHEMA = T.StructType(
     ]
 )
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.ArrayType(T.IntegerType())),
-        T.StructField("feeder_id", T.ArrayType(T.StringType())),
-        T.StructField("bus_name", T.ArrayType(T.StringType())),
-        T.StructField("meter_ts", T.ArrayType(T.LongType())),
-        T.StructField("received_at", T.ArrayType(T.LongType())),
-        T.StructField("reading_id", T.ArrayType(T.LongType())),
-        T.StructField("kw", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-STATE_COLS = STATE_SCHEMA.names
+# A meter's month of readings, packed into one value: Spark hands it on as it is, where arrays are converted item by item.
+STATE_SCHEMA = T.StructType([T.StructField("readings", T.BinaryType())])
+READINGS = pa.schema(
+    [("hour", pa.int32()), ("feeder_id", pa.string()), ("bus_name", pa.string()), ("meter_ts", pa.int64()), ("received_at", pa.int64()),
+     ("reading_id", pa.int64()), ("kw", pa.float64())])
+MONTH_HOURS = 31 * 24
+BEFORE_ALL = -(2**63)  # stands for a missing time or number
 
 
-def prepare(readings: DataFrame) -> DataFrame:
-    """Usable readings with normalised bus names, the month they count for, their hour in it and integer time columns."""
+def prepare(readings: DataFrame, *others: str) -> DataFrame:
+    """Usable readings with normalised bus names, the month they count for, their hour in it and integer time columns,
+    beside any other columns named."""
+    number = lambda c: F.coalesce(c, F.lit(BEFORE_ALL))
     return readings.where(usable_kw()).select(
         "feeder_id",
         normalise_bus(F.col("bus_name")).alias("bus_name"),
-        floor_hour(F.col("meter_ts")).alias("hour_ts"),
         F.trunc("meter_ts", "month").alias("month"),
-        ((F.dayofmonth("meter_ts") - 1) * 24 + F.hour("meter_ts")).alias("hour"),
+        F.coalesce((F.dayofmonth("meter_ts") - 1) * 24 + F.hour("meter_ts"), F.lit(0)).alias("hour"),
         "meter_id",
-        F.unix_micros(F.col("meter_ts").cast("timestamp")).alias("meter_ts"),
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_at"),
-        "reading_id",
+        number(F.unix_micros(F.col("meter_ts").cast("timestamp"))).alias("meter_ts"),
+        number(F.unix_micros(F.col("received_at").cast("timestamp"))).alias("received_at"),
+        number(F.col("reading_id")).alias("reading_id"),
         "kw",
+        *others,
     )
 
 
+def pack(rows: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, READINGS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type, from_pandas=True) for f in READINGS], schema=READINGS))
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(packed).read_pandas(use_threads=False)
+
+
 def fold_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
     """Merge new readings of one meter and month into its state and emit the sums of their hours per bus.
@@ -79,29 +88,36 @@ def fold_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     if state.hasTimedOut:
         state.remove()
         return
-    parts = [b[STATE_COLS] for b in batches]
-    changed = set().union(*(p["hour"] for p in parts))
+    parts = [b[READINGS.names] for b in batches]
+    changed = np.zeros(MONTH_HOURS, bool)
+    for p in parts:
+        changed[p["hour"].to_numpy()] = True
     if state.exists:
-        parts.append(pd.DataFrame(dict(zip(STATE_COLS, map(list, state.get), strict=True))))
-    rows = pd.concat(parts, ignore_index=True)
-    place = ["feeder_id", "bus_name", "hour"]
-    places = rows.loc[rows["hour"].isin(changed), place].drop_duplicates()
-    rows = rows.sort_values(["received_at", "reading_id"]).drop_duplicates("meter_ts", keep="last")
-    state.update(tuple(rows[c].tolist() for c in STATE_COLS))
+        parts.append(unpack(state.get[0]))
+    rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    meter_ts = rows["meter_ts"].to_numpy()
+    order = np.lexsort((rows["reading_id"].to_numpy(), rows["received_at"].to_numpy(), meter_ts))
+    current = order[np.append(meter_ts[order][1:] != meter_ts[order][:-1], True)]
+    state.update((pack(rows.iloc[current]),))
     meter_id, month = key
     start = pd.Timestamp(month)
     if lateness_ms is not None:
         state.setTimeoutTimestamp((start + pd.offsets.MonthBegin()).value // 1_000_000 + lateness_ms)
-    sums = rows.groupby(place, dropna=False)["kw"].agg(["sum", "size"]).reset_index()
-    hours = places.merge(sums, on=place, how="left").fillna({"sum": 0.0, "size": 0})
+    # Hours of a bus that only replaced readings fell in are emitted too, without any reading.
+    (feeder, feeders), (bus, buses) = (pd.factorize(rows[c], use_na_sentinel=False) for c in ("feeder_id", "bus_name"))
+    places, place = np.unique((feeder * len(buses) + bus) * MONTH_HOURS + rows["hour"].to_numpy(), return_inverse=True)
+    sums = np.bincount(place[current], rows["kw"].to_numpy()[current], len(places))
+    counts = np.bincount(place[current], minlength=len(places))
+    emitted = changed[places % MONTH_HOURS]
+    at = places[emitted] // MONTH_HOURS
     yield pd.DataFrame(
         {
             "meter_id": meter_id,
-            "feeder_id": hours["feeder_id"],
-            "bus_name": hours["bus_name"],
-            "hour_ts": start + pd.to_timedelta(hours["hour"], unit="h"),
-            "sum_kw": hours["sum"],
-            "n_readings": hours["size"].astype("int64"),
+            "feeder_id": feeders.take(at // len(buses)),
+            "bus_name": buses.take(at % len(buses)),
+            "hour_ts": start + pd.to_timedelta(places[emitted] % MONTH_HOURS, unit="h"),
+            "sum_kw": sums[emitted],
+            "n_readings": counts[emitted],
         }
     )
 
@@ -119,11 +135,12 @@ def hourly_load_updates(readings: DataFrame, lateness: str | None = None) -> Dat
     on the reading's hour; rows older than the watermark are dropped and expired months leave
     the state store. None, the default, counts readings however late they are and keeps every
     month's state for the life of the query."""
-    prepared = prepare(readings)
     if lateness is None or not readings.isStreaming:
+        prepared = prepare(readings)
         fold, timeout = fold_month, GroupStateTimeout.NoTimeout
     else:
-        prepared = prepared.withColumn("event_ts", F.col("hour_ts").cast("timestamp")).withWatermark("event_ts", lateness)
+        timed = readings.withColumn("event_ts", floor_hour(F.col("meter_ts")).cast("timestamp")).withWatermark("event_ts", lateness)
+        prepared = prepare(timed, "event_ts")
         fold, timeout = partial(fold_month, lateness_ms=_milliseconds(lateness)), GroupStateTimeout.EventTimeTimeout
     return prepared.groupBy("meter_id", "month").applyInPandasWithState(
         fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout
