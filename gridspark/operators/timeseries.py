@@ -150,16 +150,13 @@ def rolling_stats(df: DataFrame, keys: list[str], ts: str = "ts", value: str = "
     pairwise update of count, mean and sum of squared deviations, which stays exact to rounding
     and costs the same whatever n is. Null values are skipped, as a frame aggregate skips them."""
     v = F.col(value).cast("double")
-    series = Window.partitionBy(*keys).orderBy(ts)
     head = Window.partitionBy(*keys, "_blk").orderBy(F.col(ts).asc()).rowsBetween(Window.unboundedPreceding, 0)
     tail = Window.partitionBy(*keys, "_blk").orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.withColumn("_rn", F.row_number().over(series) - 1).withColumn("_blk", F.floor(F.col("_rn") / n))
-    out = out.withColumns(
-        {
-            "_hn": F.count(v).over(head), "_hm": F.avg(v).over(head), "_hv": F.var_pop(v).over(head),
-            "_tn": F.count(v).over(tail), "_tm": F.avg(v).over(tail), "_tv": F.var_pop(v).over(tail),
-        }
-    )
+    # Sorted as the heads are, so that the lags below need no sort of their own.
+    series = Window.partitionBy(*keys).orderBy("_blk", ts)
+    out = df.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(ts)) - 1).withColumn("_blk", F.floor(F.col("_rn") / n))
+    out = out.withColumns({"_tn": F.count(v).over(tail), "_tm": F.avg(v).over(tail), "_tv": F.var_pop(v).over(tail)})
+    out = out.withColumns({"_hn": F.count(v).over(head), "_hm": F.avg(v).over(head), "_hv": F.var_pop(v).over(head)})
     # The last row of a block spans exactly its own block: no tail part.
     with_tail = F.pmod(F.col("_rn"), F.lit(n)) < n - 1
 

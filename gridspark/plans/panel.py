@@ -18,6 +18,9 @@ PANEL_COLUMNS = [
 ]
 
 
+TASKS_PER_SPLIT = 8  # that share the buses metered in one split of the readings (128 MB at most)
+
+
 def thermal_pct(load, rated, cap: float = PlanningParams().thermal_cap_pct):
     """abs(load) as a percentage of the rating (rating floored at 1 kW), capped; null load gives null."""
     return F.when(load.isNotNull(), F.least(F.abs(load) / F.greatest(rated, F.lit(1.0)) * 100.0, F.lit(cap)))
@@ -80,8 +83,22 @@ def ratings(spark: SparkSession, root: str) -> DataFrame:
     return line_ratings(circuit.read_lines(tables.circuit_text(spark, root)), tables.feeders(spark, root))
 
 
+def metered_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly loads dealt out by bus, to as many tasks as the readings' size asks for.
+
+    Each hour takes many times its shuffled size where a bus's hours are sorted, so tasks made by shuffled size would outgrow memory."""
+    readings = tables.meter_readings(spark, root)
+    return meters.hourly_bus_load(readings).repartition(TASKS_PER_SPLIT * readings.rdd.getNumPartitions(), "feeder_id", "bus_name")
+
+
+def bus_loading(spark: SparkSession, root: str, span: Span = Span()) -> DataFrame:
+    """The load and thermal loading of the panel's rows, for jobs that need no weather."""
+    rows = rated_buses(every_hour(metered_hours(spark, root), span), ratings(spark, root), tables.feeders(spark, root))
+    return rows.withColumn("thermal_pct", thermal_pct(F.col("net_load_kw"), F.col("rated_kw")))
+
+
 def load_panel(spark: SparkSession, root: str, span: Span = Span(), keep_site: bool = False) -> DataFrame:
-    hourly = meters.hourly_bus_load(tables.meter_readings(spark, root))
+    hourly = metered_hours(spark, root)
     panel = build_panel(hourly, tables.feeders(spark, root), site_hours(spark, root, span), ratings(spark, root), span)
     return panel if keep_site else panel.drop("site_id")
 
@@ -132,7 +149,7 @@ def lag_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_load_stats(spark: SparkSession, root: str) -> DataFrame:
-    df = ts_ops.rolling_stats(load_panel(spark, root), ["feeder_id", "bus_name"])
+    df = ts_ops.rolling_stats(every_hour(metered_hours(spark, root), Span()), ["feeder_id", "bus_name"])
     return df.select("feeder_id", "bus_name", "ts", "load_roll7d_mean", "load_roll7d_std")
 
 

@@ -11,6 +11,7 @@ from gridspark.operators import evaluation as ev
 from gridspark.operators import graph
 from gridspark.operators import planning as pl
 from gridspark.operators import timeseries as ts_ops
+from gridspark.plans import panel
 from gridspark.plans.network import build_network
 from gridspark.sources import meters
 
@@ -286,3 +287,11 @@ def test_distributed_rank_equals_row_number(spark, parts):
     got = {(r.g, r.bus): r.rank for r in ev.distributed_rank(df, ["g"], order, parts=parts).collect()}
     want = {(r.g, r.bus): r.rank for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_rolling_statistics_read_no_weather_and_spread_the_buses(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    files = panel.rolling_load_stats(spark, root).inputFiles()
+    assert {f.rsplit("/", 1)[-1] for f in files} == {"meter_readings.parquet"}
+    splits = spark.read.parquet(f"{root}/meter_readings.parquet").rdd.getNumPartitions()
+    assert panel.metered_hours(spark, root).rdd.getNumPartitions() == panel.TASKS_PER_SPLIT * splits
