@@ -20,6 +20,7 @@ from gridspark.session import cut_lineage
 BUCKETS = 1024
 SMALL = 100_000
 MAX_PASSES = 12
+FEW_TARGETS = 100_000
 
 
 def _ranks(n, q: float):
@@ -45,11 +46,13 @@ def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...], mat
                      F.col("n").alias("cnt"))
     )
     key = [*groups, "r"]
+    # Few targets go to the values: dealing the values out by group would put a whole fleet's into one task.
+    beside = F.broadcast if targets.count() <= FEW_TARGETS else lambda t: t
     for _ in range(MAX_PASSES):
         open_t = targets.where((F.col("cnt") > SMALL) & (F.col("lo") < F.col("hi")))
         if open_t.isEmpty():
             break
-        inside = data.join(open_t.select(*key, "lo", "hi"), groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
+        inside = data.join(beside(open_t.select(*key, "lo", "hi")), groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
         width = F.col("hi") - F.col("lo")
         bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
         hist = inside.groupBy(*key, bucket.alias("b")).agg(
@@ -72,7 +75,7 @@ def exact_quantiles(df: DataFrame, group, value: str, qs: tuple[float, ...], mat
         )
     # One value fills the interval: it is the answer, however many rows share it.
     tied = targets.where("lo = hi").select(*key, F.col("lo").alias("v"))
-    inside = data.join(targets.where("lo < hi"), groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    inside = data.join(beside(targets.where("lo < hi")), groups).where(F.col("v").between(F.col("lo"), F.col("hi")))
     w = Window.partitionBy(*key).orderBy("v")
     picked = (
         inside.withColumn("k", F.col("below") + F.row_number().over(w) - 1)

@@ -13,7 +13,7 @@ from gridspark.operators import planning as pl
 from gridspark.operators import timeseries as ts_ops
 from gridspark.plans.network import load_network
 from gridspark.plans.network import NETWORK_CTE
-from gridspark.plans.panel import PANEL_CTE, build_panel, load_panel, ratings, site_hours
+from gridspark.plans.panel import PANEL_CTE, build_panel, bus_loading, load_panel, ratings, site_hours
 from gridspark.session import cut_lineage
 from gridspark.sources import meters, tables
 
@@ -128,7 +128,7 @@ def feeder_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distribution_profile(spark: SparkSession, root: str) -> DataFrame:
-    return pl.distribution_profile(load_panel(spark, root))
+    return pl.distribution_profile(bus_loading(spark, root))
 
 
 def thermal_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

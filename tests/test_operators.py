@@ -289,6 +289,13 @@ def test_distributed_rank_equals_row_number(spark, parts):
     assert got == want
 
 
+def test_quantiles_of_few_groups_leave_the_values_where_they_are(spark):
+    df = spark.range(1000).select(F.lit("fleet").alias("g"), F.col("id").cast("double").alias("v"))
+    out = quantiles.exact_quantiles(df, "g", "v", (0.5,))
+    assert "BroadcastHashJoin [g" in out._jdf.queryExecution().executedPlan().toString()
+    assert [r.value for r in out.collect()] == [499.5]
+
+
 def test_rolling_statistics_read_no_weather_and_spread_the_buses(spark, data_root):
     root = f"{data_root}/sf0.001"
     files = panel.rolling_load_stats(spark, root).inputFiles()
