@@ -302,3 +302,23 @@ def test_rolling_statistics_read_no_weather_and_spread_the_buses(spark, data_roo
     assert {f.rsplit("/", 1)[-1] for f in files} == {"meter_readings.parquet"}
     splits = spark.read.parquet(f"{root}/meter_readings.parquet").rdd.getNumPartitions()
     assert panel.metered_hours(spark, root).rdd.getNumPartitions() == panel.TASKS_PER_SPLIT * splits
+
+
+@pytest.mark.parametrize("job", [graph.propagate, graph.weighted_neighbours])
+def test_neighbour_values_are_read_once(spark, job):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    # b has no load of its own but passes on those of a and c; d lies on no line.
+    schema = "feeder_id string, bus_name string, hour_ts timestamp_ntz, load_kw double"
+    loads = [("f", bus, dt.datetime(2024, 6, 1), kw) for bus, kw in (("a", 6.0), ("c", None), ("d", 5.0))]
+    edges = [("f", x, y, 1.0) for x, y in ("ab", "ba", "bc", "cb")]
+    edges = spark.createDataFrame(edges, "feeder_id string, from_bus string, to_bus string, weight double")
+    got = {r.bus_name: tuple(r[3:]) for r in job(spark.createDataFrame(loads, schema).mapInPandas(count, schema), edges).collect()}
+    want = {"a": (3.0, 2.5), "c": (0.0, 1.0), "d": (5.0, 5.0)} if job is graph.propagate else {"a": (0.0,), "c": (0.0,), "d": (None,)}
+    assert {k: tuple(v and round(v, 9) for v in row) for k, row in got.items()} == want
+    assert seen.value == len(loads)
