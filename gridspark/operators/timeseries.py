@@ -189,12 +189,13 @@ def assign_split(df: DataFrame, ts: str = "ts", params: SplitParams = SplitParam
     )
 
 
-def densify(hourly: DataFrame, group: str, entity: str, ts: str, value: str) -> DataFrame:
+def densify(hourly: DataFrame, group: str, entity: str, ts: str, value: str, tasks: int | None = None) -> DataFrame:
     """All entities of a group times all hours at which any entity of the group has a row,
     filled forward then backward per entity.
 
     Hours are generated per entity from the group's first to last hour and kept where the
-    group has data (a semi join on the full key), so no pairs are emitted by a join.
+    group has data (a semi join on the full key), so no pairs are emitted by a join. `tasks`
+    is the number of tasks that fill the entities' gaps; by default Spark chooses it.
     """
     group_hours = hourly.select(group, ts).distinct()
     bounds = group_hours.groupBy(group).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
@@ -203,6 +204,8 @@ def densify(hourly: DataFrame, group: str, entity: str, ts: str, value: str) ->
         group, entity, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias(ts)
     ).join(group_hours, [group, ts], "left_semi")
     j = grid.join(hourly.select(group, entity, ts, value), [group, entity, ts], "left")
+    if tasks:
+        j = j.repartition(tasks, group, entity)
     up = Window.partitionBy(group, entity).orderBy(F.col(ts).asc()).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy(group, entity).orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, 0)
     fwd = F.last(value, ignorenulls=True).over(up)

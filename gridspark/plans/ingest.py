@@ -40,7 +40,8 @@ def hourly_spine(spark: SparkSession, root: str, span: Span = Span()) -> DataFra
 
 
 def densify_bus_load(spark: SparkSession, root: str) -> DataFrame:
-    return ts_ops.densify(hourly_bus_load(spark, root), "feeder_id", "bus_name", "hour_ts", "load_kw")
+    tasks = meters.bus_tasks(tables.meter_readings(spark, root))
+    return ts_ops.densify(hourly_bus_load(spark, root), "feeder_id", "bus_name", "hour_ts", "load_kw", tasks)
 
 
 def read_weather_obs(spark: SparkSession, root: str) -> DataFrame:

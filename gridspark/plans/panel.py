@@ -18,9 +18,6 @@ PANEL_COLUMNS = [
 ]
 
 
-TASKS_PER_SPLIT = 8  # that share the buses metered in one split of the readings (128 MB at most)
-
-
 def thermal_pct(load, rated, cap: float = PlanningParams().thermal_cap_pct):
     """abs(load) as a percentage of the rating (rating floored at 1 kW), capped; null load gives null."""
     return F.when(load.isNotNull(), F.least(F.abs(load) / F.greatest(rated, F.lit(1.0)) * 100.0, F.lit(cap)))
@@ -88,7 +85,7 @@ def metered_hours(spark: SparkSession, root: str) -> DataFrame:
 
     Each hour takes many times its shuffled size where a bus's hours are sorted, so tasks made by shuffled size would outgrow memory."""
     readings = tables.meter_readings(spark, root)
-    return meters.hourly_bus_load(readings).repartition(TASKS_PER_SPLIT * readings.rdd.getNumPartitions(), "feeder_id", "bus_name")
+    return meters.hourly_bus_load(readings).repartition(meters.bus_tasks(readings), "feeder_id", "bus_name")
 
 
 def bus_loading(spark: SparkSession, root: str, span: Span = Span()) -> DataFrame:

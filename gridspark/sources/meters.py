@@ -18,6 +18,7 @@ from gridspark.functions.timeutil import floor_hour
 from gridspark.sources.tables import normalise_bus
 
 SENTINEL_KW = -9999.0
+TASKS_PER_SPLIT = 8  # that share the buses metered in one split of the readings (128 MB at most)
 
 CLEAN_COLUMNS = [
     "meter_id", "meter_ts", "feeder_id", "bus_name", "interval_min", "kw", "kvar", "quality", "received_at",
@@ -59,6 +60,11 @@ def current_readings(valid: DataFrame, cols: list[str] | None = None) -> DataFra
     return out.withColumn("is_corrected", F.col("quality") == "COR") if "quality" in cols else out
 
 
+def bus_tasks(readings: DataFrame) -> int:
+    """How many tasks should share the buses' hours, by the size of the landed readings."""
+    return TASKS_PER_SPLIT * readings.rdd.getNumPartitions()
+
+
 @dataclass
 class MeterIngest:
     cleaned: DataFrame

@@ -11,7 +11,7 @@ from gridspark.operators import evaluation as ev
 from gridspark.operators import graph
 from gridspark.operators import planning as pl
 from gridspark.operators import timeseries as ts_ops
-from gridspark.plans import panel
+from gridspark.plans import ingest, panel
 from gridspark.plans.network import build_network
 from gridspark.sources import meters
 
@@ -301,7 +301,7 @@ def test_rolling_statistics_read_no_weather_and_spread_the_buses(spark, data_roo
     files = panel.rolling_load_stats(spark, root).inputFiles()
     assert {f.rsplit("/", 1)[-1] for f in files} == {"meter_readings.parquet"}
     splits = spark.read.parquet(f"{root}/meter_readings.parquet").rdd.getNumPartitions()
-    assert panel.metered_hours(spark, root).rdd.getNumPartitions() == panel.TASKS_PER_SPLIT * splits
+    assert panel.metered_hours(spark, root).rdd.getNumPartitions() == meters.TASKS_PER_SPLIT * splits
 
 
 @pytest.mark.parametrize("job", [graph.propagate, graph.weighted_neighbours])
@@ -322,3 +322,11 @@ def test_neighbour_values_are_read_once(spark, job):
     want = {"a": (3.0, 2.5), "c": (0.0, 1.0), "d": (5.0, 5.0)} if job is graph.propagate else {"a": (0.0,), "c": (0.0,), "d": (None,)}
     assert {k: tuple(v and round(v, 9) for v in row) for k, row in got.items()} == want
     assert seen.value == len(loads)
+
+
+def test_gaps_are_filled_in_tasks_that_grow_with_the_readings(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    tasks = meters.bus_tasks(spark.read.parquet(f"{root}/meter_readings.parquet"))
+    plan = ingest.densify_bus_load(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression [feeder_id" in line]
+    assert len(dealt) == 1 and dealt[0].endswith(f", {tasks}")
